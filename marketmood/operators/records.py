@@ -117,8 +117,13 @@ def parse_post_envelopes(messages: DataFrame, topic: str | None = None, keep: tu
     names extra input columns to carry through.
     """
     df = with_envelope(messages if topic is None else messages.where(F.col("topic") == topic))
+    return posts_from_envelopes(df, keep)
+
+
+def posts_from_envelopes(enveloped: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed posts from a frame already carrying ``with_envelope``'s columns."""
     body, env = F.col(_BODY), F.col(_ENV)
-    return df.where(_is_envelope()).select(
+    return enveloped.where(_is_envelope()).select(
         *keep, "partition", "offset",
         *_post_columns(body, integer_text_to_timestamp(body["timestamp"])),
         _created_at(env).alias("created_at"),
@@ -126,6 +131,14 @@ def parse_post_envelopes(messages: DataFrame, topic: str | None = None, keep: tu
     )
 
 
+def rejects_from_envelopes(enveloped: DataFrame) -> DataFrame:
+    """Rejected records, with reason and text, from a frame carrying ``with_envelope``'s columns."""
+    df = enveloped.withColumn("reason", reject_reason())
+    return df.where(F.col("reason").isNotNull()).select(
+        "topic", "partition", "offset", "reason", F.col(_TEXT).alias("value")
+    )
+
+
 def parse_bar_envelopes(messages: DataFrame, topic: str | None = BAR_TOPIC, keep: tuple[str, ...] = ()) -> DataFrame:
     """Bar envelopes to typed minute bars; NaN, absent or non-numeric values are null."""
     df = with_envelope(messages if topic is None else messages.where(F.col("topic") == topic))
@@ -195,22 +208,7 @@ def reject_reason() -> Column:
 
 def reject_bad_messages(messages: DataFrame) -> DataFrame:
     """Records that are neither envelopes nor flat records, with a reason and their text."""
-    df = with_envelope(messages).withColumn("reason", reject_reason())
-    return df.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason", F.col(_TEXT).alias("value"))
-
-
-def split_decoded(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Messages with their envelope columns, split into (decodable, rejects).
-
-    Both halves share one parse of each value; decoding continues past bad
-    records, which go to the rejects side output.
-    """
-    df = with_envelope(messages).withColumn("reason", reject_reason())
-    good = df.where(F.col("reason").isNull()).drop("reason")
-    bad = df.where(F.col("reason").isNotNull()).select(
-        "topic", "partition", "offset", "reason", F.col(_TEXT).alias("value")
-    )
-    return good, bad
+    return rejects_from_envelopes(with_envelope(messages))
 
 
 def envelope_fields(messages: DataFrame, topic: str | None = None) -> DataFrame:
@@ -306,7 +304,8 @@ def _envelope_value(payload: Column, created_at: float | None, version: int) ->
 _WITH_NULLS = {"ignoreNullFields": "false"}
 
 
-def wrap_post_envelopes(posts: DataFrame, created_at: float | None = None, version: int = 1) -> DataFrame:
+def wrap_post_envelopes(posts: DataFrame, created_at: float | None = None, version: int = 1,
+                        keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed posts to keyed envelopes: key the id, value the envelope with the post as a JSON string.
 
     Without ``created_at`` the current time is used, as a live publisher would.
@@ -323,17 +322,20 @@ def wrap_post_envelopes(posts: DataFrame, created_at: float | None = None, versi
         F.col("text"),
     ), _WITH_NULLS)
     return posts.select(
+        *keep,
         F.col("id").cast("string").alias("key"),
         _envelope_value(payload, created_at, version).alias("value"),
     )
 
 
-def wrap_bar_envelopes(bars: DataFrame, created_at: float | None = None, version: int = 1) -> DataFrame:
+def wrap_bar_envelopes(bars: DataFrame, created_at: float | None = None, version: int = 1,
+                       keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed bars to keyed envelopes: key the bar's epoch second, value the envelope."""
     payload = F.to_json(F.struct(
         F.unix_seconds(F.col("ts")).alias("timestamp"), *[F.col(c) for c in BAR_VALUES]
     ), _WITH_NULLS)
     return bars.select(
+        *keep,
         F.unix_seconds(F.col("ts")).cast("string").alias("key"),
         _envelope_value(payload, created_at, version).alias("value"),
     )

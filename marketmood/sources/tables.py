@@ -24,10 +24,25 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """One input table replayed as a streaming DataFrame with the stored schema."""
+    """One input table replayed as a streaming DataFrame with the stored schema.
+
+    The file source watches ``base_dir`` and picks the table's files by name,
+    so new files dropped next to it are picked up by later micro-batches.
+    """
+    use_utc(spark)
+    schema = spark.read.parquet(table_path(base_dir, name)).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    stream = reader.parquet(base_dir)
+    if "timestamp" in stream.columns and dict(stream.dtypes)["timestamp"].startswith("timestamp"):
+        stream = stream.withColumn("timestamp", stream["timestamp"].cast("timestamp"))
+    return stream
+
+
+def stream_folder(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every Parquet file in ``path`` as a stream; each micro-batch takes up to ``max_files_per_trigger`` files."""
     use_utc(spark)
-    path = table_path(base_dir, name)
-    schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

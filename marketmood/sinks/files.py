@@ -28,8 +28,13 @@ CSV_WRITE_OPTIONS = {
     "timestampFormat": TIME_FORMAT,
     "lineSep": "\n",
 }
+# Nulls are written as unquoted empty fields and empty strings as "".  The
+# reader maps unquoted empty fields to a NUL marker, which it then reads as
+# null, so empty text stays empty instead of turning into null.
 CSV_READ_OPTIONS = {
     "header": "true",
+    "nullValue": "\u0000",
+    "emptyValue": "",
     "escape": '"',
     "quote": '"',
     "multiLine": "true",

@@ -115,6 +115,14 @@ def drop_incomplete_rows(df: DataFrame, cols: list[str] | None = None) -> DataFr
     return df.where(~any_missing(cols or df.columns))
 
 
+def observed(obs: Observation, metric: str):
+    """An observed metric once the observed result has been computed, or None if Spark has none."""
+    try:
+        return obs.get.get(metric)
+    except Exception:  # the metric is a report beside the result, never the result itself
+        return None
+
+
 def observe_incomplete(df: DataFrame, cols: list[str] | None = None, name: str = "incomplete") -> tuple[DataFrame, Observation]:
     """Attaches a count of incomplete rows (metric ``incomplete``) to ``df``."""
     obs = Observation(name)

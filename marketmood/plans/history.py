@@ -136,7 +136,7 @@ def clean_post_history(spark: SparkSession, base_dir: str, out: str | None = Non
     kept, dropped = cleaning.drop_bad_timestamps(raw_posts(spark, base_dir))
     typed = cleaning.filter_date_range(cleaning.coerce_posts(kept.drop("ts")))
     write_clean_csv(typed, out, "post")
-    log.info("clean_post_history dropped %s rows with bad times", dropped.get.get("dropped"))
+    log.info("clean_post_history dropped %s rows with bad times", cleaning.observed(dropped, "dropped"))
     return read_clean_csv(spark, out, "post")
 
 
@@ -150,7 +150,7 @@ def clean_bar_history(spark: SparkSession, base_dir: str, out: str | None = None
     observed, obs = cleaning.observe_incomplete(typed_bars(spark, base_dir))
     kept = cleaning.filter_date_range(cleaning.drop_incomplete_rows(observed))
     write_clean_csv(kept, out, "bar")
-    log.info("clean_bar_history dropped %s incomplete rows", obs.get.get("incomplete"))
+    log.info("clean_bar_history dropped %s incomplete rows", cleaning.observed(obs, "incomplete"))
     return read_clean_csv(spark, out, "bar")
 
 

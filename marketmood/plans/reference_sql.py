@@ -188,7 +188,7 @@ _TIMELINE = CLEAN + """, u AS (
 t AS (SELECT *, CAST(ceil((epoch(ts) - (SELECT min(epoch(ts)) FROM u)) / 3600.0) AS BIGINT) AS slice FROM u)
 """
 MERGE_TIMELINE = _TIMELINE + (
-    "SELECT row_number() OVER (ORDER BY slice, k, ts, id) AS seq, slice, kind, ts, id FROM t"
+    "SELECT row_number() OVER (ORDER BY slice, k, ts, id NULLS FIRST) AS seq, slice, kind, ts, id FROM t"
 )
 INGEST_PROGRESS = _TIMELINE + """, s AS (
   SELECT slice, count(*) FILTER (WHERE kind = 'bar') AS bars, count(*) FILTER (WHERE kind = 'post') AS posts

@@ -17,9 +17,10 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def local_session(app: str = "marketmood", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
+def local_session(app: str = "marketmood", cores: str = "*", shuffle_partitions: int = 8,
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """A local session configured the way the jobs expect (UTC, AQE, no UI)."""
-    spark = (
+    builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
@@ -30,8 +31,10 @@ def local_session(app: str = "marketmood", cores: str = "*", shuffle_partitions:
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", os.environ.get("MARKETMOOD_DRIVER_MEMORY", "8g"))
-        .getOrCreate()
     )
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
+    spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
@@ -48,14 +51,15 @@ def shared_root(spark: SparkSession) -> str:
     local mode, where nothing is shared anyway, an unset value is filled with a
     fresh folder for this session.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    root = sc.getConf().get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running marketmood jobs")
-        root = tempfile.mkdtemp(prefix="marketmood-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="marketmood-"))
+        root = sc.getCheckpointDir()
+    elif sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root.rstrip("/") + "/rdd")
     return root.rstrip("/")
 
 

@@ -14,6 +14,9 @@ Computational Linguistics 37(2), 2011), with these rules:
    scores are the means over all hits.  No hit scores (0, 0); null text
    scores (null, null).
 
+A lexicon value that is missing counts as 0 (the token is still a hit), and a
+modifier without a factor changes nothing.
+
 The lexicon is a small dimension table.  It is inlined into the plan as a map
 literal (so scoring needs no shuffle and no state, and runs on streams), after
 its size has been checked against ``MAX_INLINE_LEXICON``.
@@ -86,12 +89,14 @@ def hit_scores(ents: Column) -> Column:
         p1 = F.get(ents, i - 1)
         p2 = F.get(ents, i - 2)
         p1_int = F.coalesce(p1["kind"] == "intensifier", F.lit(False))
-        int_f = F.when(p1_int, p1["factor"]).otherwise(F.lit(1.0))
+        one, zero = F.lit(1.0), F.lit(0.0)
+        int_f = F.when(p1_int, F.coalesce(p1["factor"], one)).otherwise(one)
         neg = F.when(p1_int, p2).otherwise(p1)
-        neg_f = F.when(F.coalesce(neg["kind"] == "negator", F.lit(False)), neg["factor"]).otherwise(F.lit(1.0))
+        is_neg = F.coalesce(neg["kind"] == "negator", F.lit(False))
+        neg_f = F.when(is_neg, F.coalesce(neg["factor"], one)).otherwise(one)
         hit = F.struct(
-            _clamp(e["polarity"] * int_f * neg_f, -1.0, 1.0).alias("polarity"),
-            _clamp(e["subjectivity"] * int_f, 0.0, 1.0).alias("subjectivity"),
+            _clamp(F.coalesce(e["polarity"], zero) * int_f * neg_f, -1.0, 1.0).alias("polarity"),
+            _clamp(F.coalesce(e["subjectivity"], zero) * int_f, 0.0, 1.0).alias("subjectivity"),
         )
         return F.when(F.coalesce(e["kind"] == "term", F.lit(False)), hit)
 

@@ -69,8 +69,14 @@ def _clamp(c: Column, lo: float, hi: float) -> Column:
     return F.least(F.greatest(c, F.lit(lo)), F.lit(hi))
 
 
-def token_entries(toks: Column, lex: Column) -> Column:
-    """Each token's lexicon entry (null for unknown tokens), one map lookup per token."""
+def token_entries(toks: Column, lex: Column, words: list[str] | None = None) -> Column:
+    """Each token's lexicon entry (null for unknown tokens).
+
+    With ``words`` a hash-set membership test (``IN`` over literals) runs
+    first, so the map is searched only for the few tokens that are in it.
+    """
+    if words:
+        return F.transform(toks, lambda t: F.when(t.isin(words), F.try_element_at(lex, t)))
     return F.transform(toks, lambda t: F.try_element_at(lex, t))
 
 
@@ -112,7 +118,8 @@ def add_sentiment_scores(df: DataFrame, lexicon_rows_: list, text_col: str = "te
     """Adds ``sentiment_polarity`` and ``sentiment_subjectivity`` (doubles) from ``text_col``."""
     lex = lexicon_map(lexicon_rows_)
     ents, hits = "_sentiment_entries", "_sentiment_hits"
-    scored = df.withColumn(ents, token_entries(tokens(F.col(text_col)), lex)) \
+    words = [r["word"] for r in lexicon_rows_]
+    scored = df.withColumn(ents, token_entries(tokens(F.col(text_col)), lex, words)) \
         .withColumn(hits, hit_scores(F.col(ents)))
     text_null = F.col(text_col).isNull()
     return scored.withColumn(

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from marketmood.operators.filtering import keep_where
 from marketmood.functions.parsing import (
     decimal_text_to_long,
     epoch_seconds_to_timestamp,
@@ -84,17 +85,21 @@ def drop_bad_timestamps(raw: DataFrame, name: str = "dropped_timestamps") -> tup
     typed = raw.select(*RAW_POST_COLUMNS, parse_time_text("timestamp").alias("ts"))
     bad = is_header_record() | F.col("ts").isNull()
     observed = typed.observe(obs, F.count_if(bad).alias("dropped"), F.count(F.lit(1)).alias("rows"))
-    return observed.where(~bad), obs
+    return keep_where(observed, ~bad), obs
 
 
-def filter_date_range(df: DataFrame, start: str = STUDY_START, end: str = STUDY_END, col: str = "ts") -> DataFrame:
+def filter_date_range(df: DataFrame, start: str = STUDY_START, end: str = STUDY_END, col: str = "ts",
+                      computed: bool = False) -> DataFrame:
     """Rows with ``start <= ts < end`` (UTC); null times are dropped.
 
-    The bounds are literals, so the filter reaches the scan of a stored,
-    typed table and can prune its files and row groups.
+    On a stored, typed column the bounds are literals the filter carries to
+    the scan, pruning files and row groups.  Set ``computed`` when ``ts`` is
+    parsed from text in the same plan, so the parse is not repeated in a
+    pushed-down filter (see ``operators.filtering``).
     """
     t = F.col(col)
-    return df.where((t >= F.to_timestamp(F.lit(start))) & (t < F.to_timestamp(F.lit(end))))
+    cond = (t >= F.to_timestamp(F.lit(start))) & (t < F.to_timestamp(F.lit(end)))
+    return keep_where(df, cond) if computed else df.where(cond)
 
 
 def any_missing(cols: list[str]) -> Column:

@@ -30,6 +30,7 @@ from marketmood.functions.json import (
     utf8_text,
     variant_kind,
 )
+from marketmood.operators.filtering import keep_where
 from marketmood.functions.parsing import (
     decimal_text_to_double,
     decimal_text_to_timestamp,
@@ -123,33 +124,33 @@ def parse_post_envelopes(messages: DataFrame, topic: str | None = None, keep: tu
 def posts_from_envelopes(enveloped: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed posts from a frame already carrying ``with_envelope``'s columns."""
     body, env = F.col(_BODY), F.col(_ENV)
-    return enveloped.where(_is_envelope()).select(
+    return keep_where(enveloped, _is_envelope(), [
         *keep, "partition", "offset",
         *_post_columns(body, integer_text_to_timestamp(body["timestamp"])),
         _created_at(env).alias("created_at"),
         _schema_version(env).alias("schema_version"),
-    )
+    ])
 
 
 def rejects_from_envelopes(enveloped: DataFrame) -> DataFrame:
     """Rejected records, with reason and text, from a frame carrying ``with_envelope``'s columns."""
-    df = enveloped.withColumn("reason", reject_reason())
-    return df.where(F.col("reason").isNotNull()).select(
-        "topic", "partition", "offset", "reason", F.col(_TEXT).alias("value")
-    )
+    reason = reject_reason()
+    return keep_where(enveloped, reason.isNotNull(), [
+        "topic", "partition", "offset", reason.alias("reason"), F.col(_TEXT).alias("value")
+    ])
 
 
 def parse_bar_envelopes(messages: DataFrame, topic: str | None = BAR_TOPIC, keep: tuple[str, ...] = ()) -> DataFrame:
     """Bar envelopes to typed minute bars; NaN, absent or non-numeric values are null."""
     df = with_envelope(messages if topic is None else messages.where(F.col("topic") == topic))
     body, env = F.col(_BODY), F.col(_ENV)
-    return df.where(_is_envelope()).select(
+    return keep_where(df, _is_envelope(), [
         *keep, "partition", "offset",
         integer_text_to_timestamp(body["timestamp"]).alias("ts"),
         *[decimal_text_to_double(body[c]).alias(c) for c in BAR_VALUES],
         _created_at(env).alias("created_at"),
         _schema_version(env).alias("schema_version"),
-    )
+    ])
 
 
 def _is_flat(env: Column) -> Column:
@@ -169,9 +170,9 @@ def parse_flat_posts(messages: DataFrame, topic: str | None = None, keep: tuple[
     is_post = env.isNotNull() & ~has_field(env, "payload") & (
         has_field(env, "id") | has_field(env, "user") | has_field(env, "timestamp")
     )
-    return df.where(is_post).select(
+    return keep_where(df, is_post, [
         *keep, "partition", "offset", *_post_columns(env, parse_time_text(env["timestamp"]))
-    )
+    ])
 
 
 def parse_flat_bars(messages: DataFrame, topic: str | None = FLAT_BAR_TOPIC, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -179,11 +180,11 @@ def parse_flat_bars(messages: DataFrame, topic: str | None = FLAT_BAR_TOPIC, kee
     df = messages if topic is None else messages.where(F.col("topic") == topic)
     df = df.withColumn(_ENV, lenient_object(utf8_text("value")))
     env = F.col(_ENV)
-    return df.where(env.isNotNull()).select(
+    return keep_where(df, env.isNotNull(), [
         *keep, "partition", "offset",
         integer_text_to_timestamp(env["Timestamp"]).alias("ts"),
         *[decimal_text_to_double(env[src]).alias(dst) for src, dst in FLAT_BAR_FIELDS.items()],
-    )
+    ])
 
 
 def parse_flat_json(messages: DataFrame, kind: str) -> DataFrame:
@@ -216,12 +217,12 @@ def envelope_fields(messages: DataFrame, topic: str | None = None) -> DataFrame:
     df = messages if topic is None else messages.where(F.col("topic") == topic)
     df = df.withColumn(_ENV, lenient_object(utf8_text("value")))
     env = F.col(_ENV)
-    return df.where(env.isNotNull()).select(
+    return keep_where(df, env.isNotNull(), [
         "partition", "offset",
         env["payload"].alias("payload"),
         _created_at(env).alias("created_at"),
         integer_text_to_long(env["schema_version"]).try_cast("int").alias("schema_version"),
-    )
+    ])
 
 
 def stream_sql_view(messages: DataFrame, name: str, topic: str | None = None) -> DataFrame:

@@ -45,7 +45,7 @@ def typed_bars(spark: SparkSession, base_dir: str) -> DataFrame:
 def kept_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts the cleaning keeps: no header records, accepted times, inside the study period."""
     raw = cleaning.skip_header_rows(raw_posts(spark, base_dir))
-    return cleaning.filter_date_range(cleaning.coerce_posts(raw))
+    return cleaning.filter_date_range(cleaning.coerce_posts(raw), computed=True)
 
 
 def kept_bars(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def drop_bad_timestamps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def filter_study_period(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed posts inside the study period [2016-01-01, 2019-03-29) UTC."""
-    return cleaning.filter_date_range(typed_posts(spark, base_dir))
+    return cleaning.filter_date_range(typed_posts(spark, base_dir), computed=True)
 
 
 def incomplete_bars(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -134,7 +134,7 @@ def clean_post_history(spark: SparkSession, base_dir: str, out: str | None = Non
     """
     out = out or work_dir(spark, "clean_post_history")
     kept, dropped = cleaning.drop_bad_timestamps(raw_posts(spark, base_dir))
-    typed = cleaning.filter_date_range(cleaning.coerce_posts(kept.drop("ts")))
+    typed = cleaning.filter_date_range(cleaning.coerce_posts(kept.drop("ts")), computed=True)
     write_clean_csv(typed, out, "post")
     log.info("clean_post_history dropped %s rows with bad times", cleaning.observed(dropped, "dropped"))
     return read_clean_csv(spark, out, "post")

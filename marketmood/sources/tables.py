@@ -17,10 +17,22 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """One input table as a batch DataFrame."""
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """One input table as a batch DataFrame.
+
+    Decoding and scoring are CPU-heavy per row.  When the stored files give
+    fewer scan splits than the cluster has task slots (a table written as one
+    large row group, say), the rows are spread round-robin over the default
+    parallelism; a large table already has more splits than slots and is
+    left as scanned.  Pass ``spread=False`` where the scan order matters.
+    """
     use_utc(spark)
-    return spark.read.parquet(table_path(base_dir, name))
+    df = spark.read.parquet(table_path(base_dir, name))
+    if spread:
+        slots = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < slots:
+            df = df.repartition(slots)
+    return df
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

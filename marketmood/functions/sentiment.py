@@ -19,7 +19,9 @@ modifier without a factor changes nothing.
 
 The lexicon is a small dimension table.  It is inlined into the plan as a map
 literal (so scoring needs no shuffle and no state, and runs on streams), after
-its size has been checked against ``MAX_INLINE_LEXICON``.
+its size has been checked against ``MAX_INLINE_LEXICON``.  A larger lexicon is
+scored by ``sentiment_scores_joined``, which joins tokens to the lexicon table
+instead; both give the same scores.
 """
 
 from __future__ import annotations
@@ -136,3 +138,43 @@ def sentiment_label(polarity: Column) -> Column:
         .when(polarity < 0, F.lit("negative"))
         .when(polarity == 0, F.lit("neutral"))
     )
+
+
+def sentiment_scores_joined(df: DataFrame, lexicon: DataFrame, keys: list[str], text_col: str = "text") -> DataFrame:
+    """Adds the two scores by joining tokens to a lexicon table of any size.
+
+    ``keys`` must identify each row of ``df``.  Every token is emitted with its
+    two predecessors; an inner join with the terms keeps only hits (Spark can
+    prefilter the token side with a runtime Bloom filter of the terms, and
+    adaptive execution splits a hot word's partition), modifiers are joined
+    on the predecessors, and hits are summed per row and joined back.
+    """
+    toks = tokens(F.col(text_col))
+    n = F.size(toks)
+    positions = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+    triples = F.transform(positions, lambda i: F.struct(
+        F.get(toks, i).alias("tok"), F.get(toks, i - 1).alias("p1"), F.get(toks, i - 2).alias("p2")))
+    exploded = df.select(*keys, F.explode(triples).alias("t")).select(*keys, "t.tok", "t.p1", "t.p2")
+    terms = lexicon.where(F.col("kind") == "term").select(
+        F.col("word").alias("tok"), F.col("polarity").alias("_pol"), F.col("subjectivity").alias("_sub"))
+    mods = lexicon.where(F.col("kind").isin("intensifier", "negator"))
+    m1 = mods.select(F.col("word").alias("p1"), F.col("kind").alias("k1"), F.col("factor").alias("f1"))
+    m2 = mods.select(F.col("word").alias("p2"), F.col("kind").alias("k2"), F.col("factor").alias("f2"))
+    hits = exploded.join(terms, "tok").join(m1, "p1", "left").join(m2, "p2", "left")
+    one, zero = F.lit(1.0), F.lit(0.0)
+    p1_int = F.coalesce(F.col("k1") == "intensifier", F.lit(False))
+    int_f = F.when(p1_int, F.coalesce(F.col("f1"), one)).otherwise(one)
+    neg_kind = F.when(p1_int, F.col("k2")).otherwise(F.col("k1"))
+    neg_factor = F.when(p1_int, F.col("f2")).otherwise(F.col("f1"))
+    neg_f = F.when(F.coalesce(neg_kind == "negator", F.lit(False)), F.coalesce(neg_factor, one)).otherwise(one)
+    pol = _clamp(F.coalesce(F.col("_pol"), zero) * int_f * neg_f, -1.0, 1.0)
+    sub = _clamp(F.coalesce(F.col("_sub"), zero) * int_f, 0.0, 1.0)
+    per_row = hits.groupBy(*keys).agg(F.sum(pol).alias("_sp"), F.sum(sub).alias("_ss"), F.count(F.lit(1)).alias("_n"))
+    out = df.join(per_row, keys, "left")
+    text_null = F.col(text_col).isNull()
+    has = F.col("_n").isNotNull()
+    return out.withColumn(
+        "sentiment_polarity", F.when(~text_null, F.when(has, F.col("_sp") / F.col("_n")).otherwise(zero))
+    ).withColumn(
+        "sentiment_subjectivity", F.when(~text_null, F.when(has, F.col("_ss") / F.col("_n")).otherwise(zero))
+    ).drop("_sp", "_ss", "_n")

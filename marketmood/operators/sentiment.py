@@ -15,17 +15,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketmood.functions.sentiment import add_sentiment_scores, lexicon_rows, sentiment_label
+from marketmood.functions.sentiment import (
+    MAX_INLINE_LEXICON,
+    add_sentiment_scores,
+    lexicon_rows,
+    sentiment_label,
+    sentiment_scores_joined,
+)
 
 
-def score_sentiment(df: DataFrame, lexicon: DataFrame | list, text_col: str = "text") -> DataFrame:
+def score_sentiment(df: DataFrame, lexicon: DataFrame | list, text_col: str = "text",
+                    keys: list[str] | None = None) -> DataFrame:
     """Adds ``sentiment_polarity`` and ``sentiment_subjectivity`` scored with ``lexicon``.
 
     ``lexicon`` is a DataFrame of ``word, kind, polarity, subjectivity,
-    factor`` (its size is checked before it is inlined) or rows already fetched.
+    factor`` or rows already fetched.  A lexicon of at most
+    ``MAX_INLINE_LEXICON`` entries is inlined into the plan; a larger one is
+    joined, which needs ``keys`` naming columns that identify each row.
     """
-    rows = lexicon if isinstance(lexicon, list) else lexicon_rows(lexicon)
-    return add_sentiment_scores(df, rows, text_col)
+    if isinstance(lexicon, list):
+        return add_sentiment_scores(df, lexicon, text_col)
+    if lexicon.limit(MAX_INLINE_LEXICON + 1).count() <= MAX_INLINE_LEXICON:
+        return add_sentiment_scores(df, lexicon_rows(lexicon), text_col)
+    if not keys:
+        raise ValueError("a lexicon this large is joined; pass keys that identify each row")
+    return sentiment_scores_joined(df, lexicon, keys, text_col)
 
 
 def add_label(df: DataFrame) -> DataFrame:

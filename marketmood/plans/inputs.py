@@ -32,7 +32,8 @@ def decoded_posts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def scored_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decoded posts with lexicon sentiment scores."""
-    return sentiment.score_sentiment(decoded_posts(spark, base_dir), lexicon(spark, base_dir))
+    return sentiment.score_sentiment(decoded_posts(spark, base_dir), lexicon(spark, base_dir),
+                                     keys=["partition", "offset"])
 
 
 def decoded_bars(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -79,3 +79,23 @@ def test_matches_python_scorer(spark, request, which):
         else:
             assert r["sentiment_polarity"] == pytest.approx(p, abs=1e-12)
             assert r["sentiment_subjectivity"] == pytest.approx(s, abs=1e-12)
+
+
+@pytest.mark.parametrize("which", ["medium", "odd"])
+def test_joined_scorer_agrees_with_inline(spark, request, which):
+    from marketmood.functions.sentiment import sentiment_scores_joined
+    from marketmood.plans import inputs
+
+    base = request.getfixturevalue(which)
+    lex = inputs.lexicon(spark, base)
+    posts = inputs.decoded_posts(spark, base).select("partition", "offset", "text")
+    inline = {(r.partition, r.offset): (r.sentiment_polarity, r.sentiment_subjectivity)
+              for r in add_sentiment_scores(posts, lexicon_rows(lex)).collect()}
+    joined = {(r.partition, r.offset): (r.sentiment_polarity, r.sentiment_subjectivity)
+              for r in sentiment_scores_joined(posts, lex, ["partition", "offset"]).collect()}
+    assert inline.keys() == joined.keys()
+    for k, (p, s) in inline.items():
+        jp, js = joined[k]
+        assert (p is None) == (jp is None)
+        if p is not None:
+            assert jp == pytest.approx(p, abs=1e-12) and js == pytest.approx(s, abs=1e-12)

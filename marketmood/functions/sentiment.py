@@ -45,21 +45,32 @@ def lexicon_rows(lexicon: DataFrame, limit: int = MAX_INLINE_LEXICON) -> list:
     return [r for r in rows if r["word"] is not None]
 
 
+def _sql_string(v: str | None) -> str:
+    if v is None:
+        return "CAST(NULL AS STRING)"
+    return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_double(v: float | None) -> str:
+    # repr gives the shortest text that parses back to the same double.
+    return "CAST(NULL AS DOUBLE)" if v is None else f"CAST('{float(v)!r}' AS DOUBLE)"
+
+
 def lexicon_map(rows: list) -> Column:
-    """Map literal ``word -> struct(kind, polarity, subjectivity, factor)``."""
+    """Map literal ``word -> struct(kind, polarity, subjectivity, factor)``.
+
+    It is written as one SQL expression, so building it costs one call into
+    the JVM however many entries the lexicon has.
+    """
     if not rows:
         return F.create_map().cast(f"map<string,{_ENTRY_TYPE}>")
-    words = F.array(*[F.lit(r["word"]) for r in rows])
-    entries = F.array(*[
-        F.struct(
-            F.lit(r["kind"]).cast("string").alias("kind"),
-            F.lit(r["polarity"]).cast("double").alias("polarity"),
-            F.lit(r["subjectivity"]).cast("double").alias("subjectivity"),
-            F.lit(r["factor"]).cast("double").alias("factor"),
-        )
+    words = ", ".join(_sql_string(r["word"]) for r in rows)
+    entries = ", ".join(
+        f"named_struct('kind', {_sql_string(r['kind'])}, 'polarity', {_sql_double(r['polarity'])}, "
+        f"'subjectivity', {_sql_double(r['subjectivity'])}, 'factor', {_sql_double(r['factor'])})"
         for r in rows
-    ])
-    return F.map_from_arrays(words, entries)
+    )
+    return F.expr(f"map_from_arrays(array({words}), array({entries}))")
 
 
 def tokens(text: Column) -> Column:

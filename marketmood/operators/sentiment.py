@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 from marketmood.functions.sentiment import (
     MAX_INLINE_LEXICON,
     add_sentiment_scores,
-    lexicon_rows,
     sentiment_label,
     sentiment_scores_joined,
 )
@@ -35,8 +34,10 @@ def score_sentiment(df: DataFrame, lexicon: DataFrame | list, text_col: str = "t
     """
     if isinstance(lexicon, list):
         return add_sentiment_scores(df, lexicon, text_col)
-    if lexicon.limit(MAX_INLINE_LEXICON + 1).count() <= MAX_INLINE_LEXICON:
-        return add_sentiment_scores(df, lexicon_rows(lexicon), text_col)
+    fetched = lexicon.select("word", "kind", "polarity", "subjectivity", "factor") \
+        .limit(MAX_INLINE_LEXICON + 1).collect()
+    if len(fetched) <= MAX_INLINE_LEXICON:
+        return add_sentiment_scores(df, [r for r in fetched if r["word"] is not None], text_col)
     if not keys:
         raise ValueError("a lexicon this large is joined; pass keys that identify each row")
     return sentiment_scores_joined(df, lexicon, keys, text_col)

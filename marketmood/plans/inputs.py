@@ -22,7 +22,7 @@ def bar_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def lexicon(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "lexicon_terms")
+    return read_table(spark, base_dir, "lexicon_terms", spread=False)
 
 
 def decoded_posts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -78,7 +78,7 @@ def parse_post_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def encode_rows_json(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each lexicon row serialised as one JSON value, null fields left out."""
-    lex = read_table(spark, base_dir, "lexicon_terms")
+    lex = read_table(spark, base_dir, "lexicon_terms", spread=False)
     return records.encode_json(lex.select("word", "kind", "polarity", "subjectivity", "factor"), keep=("word",))
 
 

@@ -35,20 +35,28 @@ def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = Tru
     return df
 
 
-def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None,
+                 spread: bool = True) -> DataFrame:
     """One input table replayed as a streaming DataFrame with the stored schema.
 
     The file source watches ``base_dir`` and picks the table's files by name,
-    so new files dropped next to it are picked up by later micro-batches.
+    so new files dropped next to it are picked up by later micro-batches.  As
+    for batch reads, a table stored in fewer splits than the cluster has task
+    slots is spread round-robin in each micro-batch, so per-record decoding
+    does not run in one task.  (A Kafka source gets the same effect from its
+    ``minPartitions`` option.)
     """
     use_utc(spark)
-    schema = spark.read.parquet(table_path(base_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    stored = spark.read.parquet(table_path(base_dir, name))
+    reader = spark.readStream.schema(stored.schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(base_dir)
     if "timestamp" in stream.columns and dict(stream.dtypes)["timestamp"].startswith("timestamp"):
         stream = stream.withColumn("timestamp", stream["timestamp"].cast("timestamp"))
+    slots = spark.sparkContext.defaultParallelism
+    if spread and stored.rdd.getNumPartitions() < slots:
+        stream = stream.repartition(slots)
     return stream
 
 

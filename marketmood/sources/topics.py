@@ -21,23 +21,28 @@ def source_topic(
     path: str | None = None,
     starting_offsets: str = "earliest",
     max_files_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Subscribe to ``topic`` as a stream.
 
     With ``servers`` this is the Kafka source, read from ``starting_offsets``
-    (earliest by default, so a new job sees the whole topic).  Without it,
+    (earliest by default, so a new job sees the whole topic); ``min_partitions``
+    splits the topic's partitions into more Spark tasks when decoding is the
+    bottleneck.  Without it,
     ``path`` names a file topic; its records are filtered to ``topic`` when
     the folder holds several.
     """
     use_utc(spark)
     if servers:
-        return (
+        reader = (
             spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", servers)
             .option("subscribe", topic)
             .option("startingOffsets", starting_offsets)
-            .load()
         )
+        if min_partitions:
+            reader = reader.option("minPartitions", str(min_partitions))
+        return reader.load()
     if path is None:
         raise ValueError("give either servers or the path of a file topic")
     reader = spark.readStream.schema(MESSAGE_SCHEMA)

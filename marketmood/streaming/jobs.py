@@ -289,7 +289,7 @@ _DRAIN = {"availableNow": True}
 
 
 def _lexicon(spark: SparkSession, base_dir: str) -> list:
-    return lexicon_rows(read_table(spark, base_dir, "lexicon_terms"))
+    return lexicon_rows(read_table(spark, base_dir, "lexicon_terms", spread=False))
 
 
 def enrich_post_stream_query(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ the aggregation's hash partitioning instead of shuffling again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -128,12 +130,32 @@ def _ranked(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def recent_posts(posts: DataFrame, k: int = 10) -> DataFrame:
+Details = Callable[[DataFrame], DataFrame]
+
+
+def _with_details(top: DataFrame, posts: DataFrame, cols: list[str], details: Details | None) -> DataFrame:
+    """Adds ``cols`` of the k chosen records, found by their ``(partition, offset)``.
+
+    Ranking runs on narrow numeric columns, so the shuffle of every post by
+    id never carries text; only the k winners' keys are broadcast (a size
+    bounded by k) to fetch their text.  ``details`` may fetch them from the
+    raw records instead of ``posts``, so that only those records are decoded.
+    """
+    # The ranking is at most k rows: fetch it once, so the aggregation over all
+    # posts runs once and both joins below use the same k rows.
+    top = top.sparkSession.createDataFrame(top.collect(), top.schema)
+    keys = top.select("partition", "offset")
+    found = details(keys) if details else posts.join(F.broadcast(keys), ["partition", "offset"])
+    return top.join(F.broadcast(found.select("partition", "offset", *cols)), ["partition", "offset"])
+
+
+def recent_posts(posts: DataFrame, k: int = 10, details: Details | None = None) -> DataFrame:
     """The ``k`` most recently ingested posts (greatest ``created_at``), one row per id."""
-    cols = ["id", "author", "ts", "created_at", "text", "partition", "offset"]
-    latest = latest_per_post(posts.where(F.col("created_at").isNotNull()), cols)
-    return _ranked(latest, [F.col("created_at").desc(), F.col("id").desc()], k) \
-        .select("rank", "id", "author", "ts", "created_at", "text")
+    narrow = ["id", "ts", "created_at", "partition", "offset"]
+    latest = latest_per_post(posts.where(F.col("created_at").isNotNull()), narrow)
+    top = _ranked(latest, [F.col("created_at").desc(), F.col("id").desc()], k)
+    return _with_details(top, posts, ["author", "text"], details) \
+        .select("rank", "id", "author", "ts", "created_at", "text").orderBy("rank")
 
 
 def engagement(likes: Column, replies: Column, retweets: Column) -> Column:
@@ -142,14 +164,15 @@ def engagement(likes: Column, replies: Column, retweets: Column) -> Column:
     return F.coalesce(likes, zero) + F.coalesce(replies, zero) + F.coalesce(retweets, zero)
 
 
-def hottest_posts(posts: DataFrame, k: int = 10) -> DataFrame:
+def hottest_posts(posts: DataFrame, k: int = 10, details: Details | None = None) -> DataFrame:
     """The ``k`` posts with most engagement, each id once with its newest counters."""
-    cols = ["id", "author", "text", "likes", "replies", "retweets", "created_at", "partition", "offset"]
-    latest = latest_per_post(posts, cols).withColumn(
+    narrow = ["id", "likes", "replies", "retweets", "created_at", "partition", "offset"]
+    latest = latest_per_post(posts, narrow).withColumn(
         "engagement", engagement(F.col("likes"), F.col("replies"), F.col("retweets"))
     )
-    return _ranked(latest, [F.col("engagement").desc(), F.col("id").asc()], k) \
-        .select("rank", "id", "author", "text", "likes", "replies", "retweets", "engagement")
+    top = _ranked(latest, [F.col("engagement").desc(), F.col("id").asc()], k)
+    return _with_details(top, posts, ["author", "text"], details) \
+        .select("rank", "id", "author", "text", "likes", "replies", "retweets", "engagement").orderBy("rank")
 
 
 def latest_post_counters(posts: DataFrame) -> DataFrame:

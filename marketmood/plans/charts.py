@@ -56,14 +56,22 @@ def sentiment_label_share(spark: SparkSession, base_dir: str) -> DataFrame:
     return charts.sentiment_label_share(add_label(inputs.scored_posts(spark, base_dir)), "1 hour")
 
 
+def _post_details(spark: SparkSession, base_dir: str):
+    """Fetches chosen records from the raw topic by key, decoding only those records."""
+    def fetch(keys: DataFrame) -> DataFrame:
+        msgs = inputs.post_messages(spark, base_dir)
+        return records.parse_post_envelopes(msgs.join(F.broadcast(keys), ["partition", "offset"]))
+    return fetch
+
+
 def recent_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten most recently ingested posts (by envelope creation time)."""
-    return charts.recent_posts(inputs.decoded_posts(spark, base_dir), 10)
+    return charts.recent_posts(inputs.decoded_posts(spark, base_dir), 10, _post_details(spark, base_dir))
 
 
 def hottest_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten posts with most engagement, each counted once with its newest counters."""
-    return charts.hottest_posts(inputs.decoded_posts(spark, base_dir), 10)
+    return charts.hottest_posts(inputs.decoded_posts(spark, base_dir), 10, _post_details(spark, base_dir))
 
 
 def latest_post_counters(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -131,6 +139,3 @@ def running_mean_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
     return windows.running_mean_by_key(read_table(spark, base_dir, "events"), "event_type", "value") \
         .select("event_type", "n", "mean_value")
 
-
-def _unused(df: DataFrame) -> DataFrame:  # pragma: no cover - placeholder for F import use
-    return df.select(F.lit(1))

@@ -67,6 +67,11 @@ def skip_gap_bars(bars: DataFrame) -> DataFrame:
     return bars.where(F.col("open").isNotNull())
 
 
+def parse_time_text_col(col: str = "timestamp") -> Column:
+    """The accepted UTC instant of a post's time text column (null when rejected)."""
+    return parse_time_text(col)
+
+
 def normalize_post_times(raw: DataFrame) -> DataFrame:
     """The raw time text, its UTC timestamp and that timestamp as ``yyyy-MM-dd HH:mm:ss``."""
     ts = parse_time_text("timestamp")

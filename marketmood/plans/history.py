@@ -81,8 +81,17 @@ def skip_gap_bars(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drop_bad_timestamps(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Scraped posts whose time parses; the dropped count is observed beside the result."""
-    kept, _ = cleaning.drop_bad_timestamps(raw_posts(spark, base_dir))
+    """Scraped posts whose time parses; the number of dropped rows is logged beside the result.
+
+    The count comes from an aggregate over the three columns it needs, so it
+    does not read the text.
+    """
+    raw = raw_posts(spark, base_dir)
+    dropped = raw.select("id", "user", "timestamp").agg(
+        F.count_if(cleaning.is_header_record() | cleaning.parse_time_text_col().isNull()).alias("n")
+    ).first()["n"]
+    log.info("drop_bad_timestamps dropped %d rows with a header or an unparseable time", dropped)
+    kept, _ = cleaning.drop_bad_timestamps(raw)
     return kept
 
 

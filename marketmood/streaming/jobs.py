@@ -217,19 +217,43 @@ def union_resolutions_update(lines: DataFrame, path: str, checkpoint: str,
     return _start(out, checkpoint, trigger, "update").foreachBatch(update_log_writer(path)).start()
 
 
+# -- running means ----------------------------------------------------------------
+
+def running_mean_update(readings: DataFrame, key: str, value: str, path: str, checkpoint: str,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Unwindowed running mean per key in update mode: each batch logs the keys it changed.
+
+    The state is one row per key (a count and a sum), so it stays small
+    however long the stream runs; the log's last row per key is the current
+    mean, equal to the batch result whatever the batch boundaries.
+    """
+    agg = windows.running_mean_by_key(readings, key, value)
+    return _start(agg, checkpoint, trigger, "update").foreachBatch(update_log_writer(path)).start()
+
+
+def read_running_mean(spark: SparkSession, path: str, key: str) -> DataFrame:
+    return last_row_per_key(spark.read.parquet(path), [key]).select(key, "n", "mean_value")
+
+
 # -- live dashboard tables ------------------------------------------------------
 
-def kept_table_stream(posts: DataFrame, base: str, checkpoint: str, kind: str, k: int = 10,
-                      trigger: dict | None = None) -> StreamingQuery:
-    """Keeps the dashboard's top-``k`` table (``recent`` or ``hottest``) current per micro-batch.
+POST_TABLE_COLUMNS = ["id", "author", "ts", "text", "likes", "replies", "retweets", "created_at", "partition", "offset"]
+
 
-    Per-post state (the newest record of each id) is kept as a versioned
-    table: batch ``n`` merges its rows into the latest version before ``n``
-    and writes version ``n``, then writes the ranked table for ``n``.  A
-    replayed batch recomputes the same versions, so it changes nothing, and a
-    post that left the top ``k`` re-enters as soon as its counters rise.
+def post_table_stream(posts: DataFrame, base: str, checkpoint: str, kind: str | None = None, k: int = 10,
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Upserts each micro-batch into a post table keyed by id; optionally keeps a top-``k`` table.
+
+    The post table holds each id's newest record (greatest ``created_at``,
+    then partition, then offset), so an older record never overwrites a
+    newer one.  It is versioned by batch id: batch ``n`` merges its rows into
+    the latest version before ``n`` and writes version ``n``.  A replayed
+    batch recomputes the same version, so the table does not change.  With
+    ``kind`` (``recent`` or ``hottest``) the ranked dashboard table is written
+    per batch as well; a post that left the top ``k`` re-enters as soon as
+    its counters rise.
     """
-    cols = ["id", "author", "ts", "text", "likes", "replies", "retweets", "created_at", "partition", "offset"]
+    cols = POST_TABLE_COLUMNS
     state_path, table_path = f"{base}/state", f"{base}/table"
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -239,13 +263,25 @@ def kept_table_stream(posts: DataFrame, base: str, checkpoint: str, kind: str, k
         merged = rows if prev is None else spark.read.parquet(prev).select(*cols).unionByName(rows)
         state = charts.latest_per_post(merged, cols).select(*cols)
         write_batch(state, state_path, batch_id)
-        current = spark.read.parquet(f"{state_path}/batch={batch_id}")
-        ranked = charts.recent_posts(current, k) if kind == "recent" else charts.hottest_posts(current, k)
-        write_batch(ranked, table_path, batch_id)
+        if kind:
+            current = spark.read.parquet(f"{state_path}/batch={batch_id}")
+            ranked = charts.recent_posts(current, k) if kind == "recent" else charts.hottest_posts(current, k)
+            write_batch(ranked, table_path, batch_id)
 
     return _start(posts.select(*cols), checkpoint, trigger).foreachBatch(process).start()
 
 
+def kept_table_stream(posts: DataFrame, base: str, checkpoint: str, kind: str, k: int = 10,
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Keeps the dashboard's top-``k`` table (``recent`` or ``hottest``) current per micro-batch."""
+    return post_table_stream(posts, base, checkpoint, kind, k, trigger)
+
+
+def read_post_table(spark: SparkSession, base: str) -> DataFrame:
+    """The newest version of an upserted post table."""
+    return spark.read.parquet(_previous_version(spark, f"{base}/state", 1 << 62)).drop("batch")
+
+
 def _previous_version(spark: SparkSession, path: str, batch_id: int) -> str | None:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -377,6 +413,14 @@ def _kept_query(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
     return read_kept_table(spark, base).drop("batch")
 
 
+def latest_post_counters_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The post table upserted from the whole post topic: one current row per id."""
+    base = work_dir(spark, "latest_post_counters")
+    posts = records.parse_post_envelopes(stream_table(spark, base_dir, "post_messages"))
+    run_available([post_table_stream(posts, base, f"{base}/checkpoint", trigger=_DRAIN)])
+    return read_post_table(spark, base).select("id", "author", "ts", "likes", "replies", "retweets", "created_at")
+
+
 def stream_recent_posts_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """The dashboard's ten most recently ingested posts, kept current by a stream."""
     return _kept_query(spark, base_dir, "recent")

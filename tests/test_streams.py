@@ -120,3 +120,27 @@ def test_scored_topic_values_are_json(spark, small):
     out = jobs.enrich_post_stream_query(spark, small)
     assert out.count() == inputs.decoded_posts(spark, small).count()
     assert json.loads(json.dumps(out.first().asDict(), default=str))
+
+
+def test_post_table_upsert_is_replay_safe(spark, small):
+    base = tempfile.mkdtemp(prefix="post-table-")
+    msgs = inputs.post_messages(spark, small)
+    # The same records twice, in reverse halves: older copies must never win.
+    halves = [msgs.where(F.col("offset") % 2 == 1), msgs.where(F.col("offset") % 2 == 0), msgs]
+    write_files(spark, halves, f"{base}/src")
+    posts = records.parse_post_envelopes(stream_folder(spark, f"{base}/src/*", MESSAGE_SCHEMA, 1))
+    run_available([jobs.post_table_stream(posts, f"{base}/out", f"{base}/ck", trigger={"availableNow": True})])
+    got = jobs.read_post_table(spark, f"{base}/out").select("id", "author", "ts", "likes", "replies", "retweets",
+                                                            "created_at")
+    same_rows(got, charts.latest_post_counters(inputs.decoded_posts(spark, small)))
+
+
+def test_running_mean_stream_equals_batch(spark, small):
+    base = tempfile.mkdtemp(prefix="running-mean-")
+    events = spark.read.parquet(f"{small}/events.parquet")
+    write_files(spark, [events.where(F.col("event_id") % 3 == k) for k in range(3)], f"{base}/src")
+    stream = stream_folder(spark, f"{base}/src/*", events.schema, 1)
+    q = jobs.running_mean_update(stream, "event_type", "value", f"{base}/log", f"{base}/ck", {"availableNow": True})
+    run_available([q])
+    got = jobs.read_running_mean(spark, f"{base}/log", "event_type")
+    same_rows(got, windows.running_mean_by_key(events, "event_type", "value"))

@@ -109,19 +109,47 @@ def sliding_engagement(
 
 RESOLUTIONS = ("5 minutes", "30 minutes", "1 hour")
 
+_UNIT_MICROS = {"second": 1_000_000, "minute": 60_000_000, "hour": 3_600_000_000, "day": 86_400_000_000}
+
+
+def _micros(width: str) -> int:
+    n, unit = width.split()
+    return int(n) * _UNIT_MICROS[unit.rstrip("s")]
+
+
+def tumbling_start(ts: str, width: str):
+    """Start of the epoch-aligned, half-open tumbling window of ``width`` holding ``ts`` (as ``window`` does)."""
+    w = _micros(width)
+    micros = F.unix_micros(F.col(ts))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(w)))
+
 
 def union_resolutions(posts: DataFrame, widths: Sequence[str] = RESOLUTIONS, delay: str | None = None) -> DataFrame:
-    """``tumbling_engagement`` at each width, tagged in ``bucket`` and unioned (UNION ALL).
+    """``tumbling_engagement`` at each width, tagged in ``bucket`` (UNION ALL of the widths).
 
-    On a stream, one watermark on the shared input serves every branch.
+    On batch input each row is tagged with its window at every width and one
+    aggregation computes all of them, so the input is read and parsed once.
+    On a stream (``delay`` given) the widths are separate aggregates unioned
+    under one watermark on the shared input.
     """
     if delay:
         posts = posts.where(F.col("ts").isNotNull()).withWatermark("ts", delay)
-    parts = [tumbling_engagement(posts, width=w).withColumn("bucket", F.lit(w)) for w in widths]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("bucket", "window_start", "window_end", "total_likes", "total_tweets")
+        parts = [tumbling_engagement(posts, width=w).withColumn("bucket", F.lit(w)) for w in widths]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out.select("bucket", "window_start", "window_end", "total_likes", "total_tweets")
+    tagged = F.explode(F.array(*[
+        F.struct(F.lit(w).alias("bucket"), tumbling_start("ts", w).alias("start"), F.lit(_micros(w)).alias("len"))
+        for w in widths
+    ]))
+    rows = posts.where(F.col("ts").isNotNull()).select(tagged.alias("_t"), "likes")
+    out = rows.groupBy(F.col("_t.bucket").alias("bucket"), F.col("_t.start").alias("window_start"),
+                       F.col("_t.len").alias("_len")).agg(
+        F.sum("likes").alias("total_likes"), F.count(F.lit(1)).alias("total_tweets")
+    )
+    end = F.timestamp_micros(F.unix_micros("window_start") + F.col("_len")).alias("window_end")
+    return out.select("bucket", "window_start", end, "total_likes", "total_tweets")
 
 
 def newest_windows(agg: DataFrame, n: int = 576) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the history, series, text and window jobs return.
+"""The history, series, text and window jobs stated as DuckDB SQL.
 
 Each constant is a complete query over the input tables registered as views
 under their own names (``post_history``, ``bar_history``, ``post_lines``,
@@ -253,8 +253,8 @@ TOP_WORDS = (
 
 RUNNING_MEAN_BY_KEY = "SELECT event_type, count(value) AS n, avg(value) AS mean_value FROM events GROUP BY event_type"
 
-# Query name -> reference SQL.
-REFERENCE_SQL = {
+# Job name -> its DuckDB statement.
+DUCKDB_SQL = {
     "coerce_posts": COERCE_POSTS,
     "coerce_bars": COERCE_BARS,
     "normalize_post_times": NORMALIZE_POST_TIMES,

@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns the same rows as that SQL run in DuckDB."""
+"""Each job stated in DuckDB SQL returns the same rows as that SQL run in DuckDB."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import pytest
 
 from compare import diff, duck_connection
 from marketmood.plans import charts, history, topics
-from marketmood.plans.reference_sql import REFERENCE_SQL
+from marketmood.plans.duckdb_sql import DUCKDB_SQL
 
 
 def job(name):
@@ -17,11 +17,11 @@ def job(name):
     raise KeyError(name)
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+@pytest.mark.parametrize("name", sorted(DUCKDB_SQL))
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_matches_reference_sql(spark, request, which, name):
+def test_matches_duckdb_sql(spark, request, which, name):
     base = request.getfixturevalue(which)
     got = [tuple(r) for r in job(name)(spark, base).collect()]
-    want = duck_connection(base).sql(REFERENCE_SQL[name]).fetchall()
+    want = duck_connection(base).sql(DUCKDB_SQL[name]).fetchall()
     only_spark, only_duck = diff(got, want)
     assert not only_spark and not only_duck, (list(only_spark.items())[:3], list(only_duck.items())[:3])

@@ -13,6 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from marketmood.session import use_utc
 
 
+# Scan split counts per set of input files; planning a scan to count its
+# splits costs a little each time, and the answer only depends on the files.
+_SPLITS: dict[tuple[str, ...], int] = {}
+
+
+def scan_splits(df: DataFrame) -> int:
+    """How many partitions a batch scan of ``df`` starts with (cached per set of input files)."""
+    files = tuple(sorted(df.inputFiles()))
+    if files not in _SPLITS:
+        _SPLITS[files] = df.rdd.getNumPartitions()
+    return _SPLITS[files]
+
+
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
@@ -30,7 +43,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = Tru
     df = spark.read.parquet(table_path(base_dir, name))
     if spread:
         slots = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < slots:
+        if scan_splits(df) < slots:
             df = df.repartition(slots)
     return df
 
@@ -55,7 +68,7 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
     if "timestamp" in stream.columns and dict(stream.dtypes)["timestamp"].startswith("timestamp"):
         stream = stream.withColumn("timestamp", stream["timestamp"].cast("timestamp"))
     slots = spark.sparkContext.defaultParallelism
-    if spread and stored.rdd.getNumPartitions() < slots:
+    if spread and scan_splits(stored) < slots:
         stream = stream.repartition(slots)
     return stream
 

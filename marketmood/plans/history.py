@@ -275,3 +275,24 @@ def wrap_post_envelopes(spark: SparkSession, base_dir: str) -> DataFrame:
 def wrap_bar_envelopes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned bars as keyed envelopes with a fixed creation time."""
     return rec.wrap_bar_envelopes(kept_bars(spark, base_dir), PUBLISH_CREATED_AT)
+
+
+def pipeline_clean(spark: SparkSession, raw_posts_path: str, raw_bars_path: str, out: str) -> dict[str, DataFrame]:
+    """Raw CSV exports to cleaned, study-period, time-ordered comma CSVs below ``out``.
+
+    Posts: header records dropped, times normalised to UTC (unparseable ones
+    counted and dropped), study period kept.  Bars: NaN made null, incomplete
+    rows counted and dropped, study period kept.  Returns both results read
+    back from the written files.
+    """
+    from marketmood.sources.csv import source_bars_csv, source_posts_csv
+
+    kept, dropped = cleaning.drop_bad_timestamps(source_posts_csv(spark, raw_posts_path))
+    posts = cleaning.filter_date_range(cleaning.coerce_posts(kept.drop("ts")), computed=True)
+    write_clean_csv(posts, f"{out}/posts", "post")
+    log.info("pipeline_clean dropped %s post rows with bad times", cleaning.observed(dropped, "dropped"))
+    observed, obs = cleaning.observe_incomplete(cleaning.coerce_bars(source_bars_csv(spark, raw_bars_path)))
+    bars = cleaning.filter_date_range(cleaning.drop_incomplete_rows(observed))
+    write_clean_csv(bars, f"{out}/bars", "bar")
+    log.info("pipeline_clean dropped %s incomplete bars", cleaning.observed(obs, "incomplete"))
+    return {"posts": read_clean_csv(spark, f"{out}/posts", "post"), "bars": read_clean_csv(spark, f"{out}/bars", "bar")}

@@ -217,6 +217,26 @@ def union_resolutions_update(lines: DataFrame, path: str, checkpoint: str,
     return _start(out, checkpoint, trigger, "update").foreachBatch(update_log_writer(path)).start()
 
 
+# -- capped complete-mode windows ---------------------------------------------------
+
+def newest_windows_complete(lines: DataFrame, path: str, checkpoint: str, n: int = 576,
+                            width: str = "5 minutes", trigger: dict | None = None) -> StreamingQuery:
+    """Engagement windows of a line stream in complete mode, capped to the newest ``n`` per batch.
+
+    Complete mode re-emits the whole result each batch and keeps every
+    window in state, so the cap bounds what is written, not what is kept;
+    long-running jobs should prefer update mode (``line_windows_update``).
+    Each batch's snapshot goes to its own folder; the last one is current.
+    """
+    agg = windows.newest_windows(windows.tumbling_engagement(records.parse_post_lines(lines), width), n)
+    return _start(agg, checkpoint, trigger, "complete").foreachBatch(update_log_writer(path)).start()
+
+
+def read_latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The newest batch folder of a snapshot log."""
+    return spark.read.parquet(_previous_version(spark, path, 1 << 62)).drop("batch")
+
+
 # -- running means ----------------------------------------------------------------
 
 def running_mean_update(readings: DataFrame, key: str, value: str, path: str, checkpoint: str,

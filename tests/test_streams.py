@@ -144,3 +144,16 @@ def test_running_mean_stream_equals_batch(spark, small):
     run_available([q])
     got = jobs.read_running_mean(spark, f"{base}/log", "event_type")
     same_rows(got, windows.running_mean_by_key(events, "event_type", "value"))
+
+
+def test_capped_complete_stream_equals_batch(spark, small):
+    base = tempfile.mkdtemp(prefix="capped-")
+    lines = spark.read.parquet(f"{small}/post_lines.parquet")
+    write_files(spark, [lines.where(F.length("value") % 2 == k) for k in range(2)], f"{base}/src")
+    from marketmood.schemas import LINE_SCHEMA
+
+    stream = stream_folder(spark, f"{base}/src/*", LINE_SCHEMA, 1)
+    run_available([jobs.newest_windows_complete(stream, f"{base}/log", f"{base}/ck", 50, trigger={"availableNow": True})])
+    got = jobs.read_latest_snapshot(spark, f"{base}/log")
+    want = chart_jobs.newest_windows(spark, small).orderBy(F.col("window_start").desc()).limit(50)
+    same_rows(got, want)

@@ -253,6 +253,81 @@ TOP_WORDS = (
 
 RUNNING_MEAN_BY_KEY = "SELECT event_type, count(value) AS n, avg(value) AS mean_value FROM events GROUP BY event_type"
 
+# -- post topic ----------------------------------------------------------------------
+
+
+def _json_int(doc: str, path: str, digit_strings: bool) -> str:
+    """A JSON integer at ``path`` (or, with ``digit_strings``, a string of digits) as BIGINT."""
+    text = f"json_extract_string({doc}, '{path}')"
+    cond = f"json_type({doc}, '{path}') IN ('UBIGINT', 'BIGINT')"
+    if digit_strings:
+        cond = f"({cond} OR (json_type({doc}, '{path}') = 'VARCHAR' AND regexp_full_match({text}, '[+-]?[0-9]+')))"
+    return f"CASE WHEN {cond} THEN TRY_CAST({text} AS BIGINT) END"
+
+
+# Envelopes whose payload is a string holding a JSON object, with the post's fields typed.
+_DECODED_POSTS = f"""decoded AS (
+  SELECT partition, "offset", v, p FROM (
+    SELECT partition, "offset", v, json_extract_string(v, '$.payload') AS p
+    FROM (SELECT partition, "offset", decode(value) AS v FROM post_messages WHERE value IS NOT NULL)
+    WHERE json_valid(v) AND json_type(v) = 'OBJECT' AND json_type(v, '$.payload') = 'VARCHAR')
+  WHERE json_valid(p) AND json_type(p) = 'OBJECT'),
+posts AS (
+  SELECT partition, "offset",
+         {_json_int('p', '$.id', True)} AS id,
+         json_extract_string(p, '$.user') AS author,
+         json_extract_string(p, '$.fullname') AS fullname,
+         json_extract_string(p, '$.url') AS url,
+         CAST(to_timestamp({_json_int('p', '$.timestamp', False)}) AS TIMESTAMP) AS ts,
+         {_json_int('p', '$.replies', False)} AS replies,
+         {_json_int('p', '$.likes', False)} AS likes,
+         {_json_int('p', '$.retweets', False)} AS retweets,
+         json_extract_string(p, '$.text') AS text,
+         CASE WHEN json_type(v, '$.created_at') IN ('DOUBLE', 'UBIGINT', 'BIGINT', 'VARCHAR')
+              THEN TRY_CAST(json_extract_string(v, '$.created_at') AS DOUBLE) END AS created_at,
+         CASE WHEN json_type(v, '$.schema_version') IS NULL THEN 1
+              ELSE TRY_CAST({_json_int('v', '$.schema_version', False)} AS INTEGER) END AS schema_version
+  FROM decoded)"""
+
+PARSE_POST_ENVELOPES = f"WITH {_DECODED_POSTS}\nSELECT * FROM posts"
+
+_LATEST = """latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY created_at DESC NULLS LAST, partition DESC, "offset" DESC) AS rn
+    FROM posts WHERE id IS NOT NULL) WHERE rn = 1)"""
+
+LATEST_POST_COUNTERS = (
+    f"WITH {_DECODED_POSTS},\n{_LATEST}\n"
+    "SELECT id, author, ts, likes, replies, retweets, created_at FROM latest"
+)
+HOTTEST_POSTS = (
+    f"WITH {_DECODED_POSTS},\n{_LATEST},\n"
+    "e AS (SELECT *, coalesce(likes, 0) + coalesce(replies, 0) + coalesce(retweets, 0) AS engagement FROM latest)\n"
+    "SELECT CAST(row_number() OVER (ORDER BY engagement DESC, id) AS INTEGER) AS rank, id, author, text, likes, "
+    "replies, retweets, engagement FROM e ORDER BY engagement DESC, id LIMIT 10"
+)
+RECENT_POSTS = (
+    f"WITH {_DECODED_POSTS},\n"
+    + _LATEST.replace("FROM posts WHERE id IS NOT NULL", "FROM posts WHERE id IS NOT NULL AND created_at IS NOT NULL")
+    + "\nSELECT CAST(row_number() OVER (ORDER BY created_at DESC, id DESC) AS INTEGER) AS rank, id, author, ts, "
+    "created_at, text FROM latest ORDER BY created_at DESC, id DESC LIMIT 10"
+)
+
+# Strict-JSON path lookups: strings only where the value is a JSON string.
+_STRICT_STR = "CASE WHEN json_type(p, '$.{f}') = 'VARCHAR' THEN json_extract_string(p, '$.{f}') END AS {f}"
+EXTRACT_POST_FIELDS = f"""WITH m AS (SELECT partition, "offset", decode(value) AS v FROM post_messages),
+e AS (SELECT partition, "offset",
+             CASE WHEN v IS NOT NULL AND json_valid(v) AND json_type(v, '$.payload') = 'VARCHAR'
+                  THEN json_extract_string(v, '$.payload') END AS q FROM m),
+x AS (SELECT partition, "offset", CASE WHEN q IS NOT NULL AND json_valid(q) AND json_type(q) = 'OBJECT' THEN q END AS p
+      FROM e)
+SELECT partition, "offset", {_json_int('p', '$.id', True)} AS id, {_STRICT_STR.format(f='user')},
+       {_STRICT_STR.format(f='fullname')}, {_STRICT_STR.format(f='url')},
+       {_json_int('p', '$.timestamp', True)} AS "timestamp", {_json_int('p', '$.replies', True)} AS replies,
+       {_json_int('p', '$.likes', True)} AS likes, {_json_int('p', '$.retweets', True)} AS retweets,
+       {_STRICT_STR.format(f='text')}
+FROM x"""
+
 # Job name -> its DuckDB statement.
 DUCKDB_SQL = {
     "coerce_posts": COERCE_POSTS,
@@ -289,4 +364,9 @@ DUCKDB_SQL = {
     "word_count": WORD_COUNT,
     "top_words": TOP_WORDS,
     "running_mean_by_key": RUNNING_MEAN_BY_KEY,
+    "parse_post_envelopes": PARSE_POST_ENVELOPES,
+    "latest_post_counters": LATEST_POST_COUNTERS,
+    "hottest_posts": HOTTEST_POSTS,
+    "recent_posts": RECENT_POSTS,
+    "extract_post_fields": EXTRACT_POST_FIELDS,
 }

@@ -78,10 +78,6 @@ def with_envelope(messages: DataFrame) -> DataFrame:
     return df.withColumn(_BODY, lenient_object(F.col(_ENV)["payload"]))
 
 
-def _drop_internal(df: DataFrame) -> DataFrame:
-    return df.drop(_TEXT, _ENV, _BODY)
-
-
 def _is_envelope() -> Column:
     return F.col(_BODY).isNotNull()
 
@@ -343,6 +339,6 @@ def wrap_bar_envelopes(bars: DataFrame, created_at: float | None = None, version
 
 
 def to_epoch_seconds(df: DataFrame, col: str = "ts", name: str = "timestamp") -> DataFrame:
-    """Replaces a timestamp column with whole epoch seconds under ``name``."""
-    return df.withColumn(name, F.unix_seconds(F.col(col))).drop(col) if col != name else \
-        df.withColumn(name, F.unix_seconds(F.col(col)))
+    """Replaces the timestamp ``col`` with whole epoch seconds named ``name``."""
+    out = df.withColumn(name, F.unix_seconds(F.col(col)))
+    return out if col == name else out.drop(col)

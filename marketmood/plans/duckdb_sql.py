@@ -328,6 +328,8 @@ SELECT partition, "offset", {_json_int('p', '$.id', True)} AS id, {_STRICT_STR.f
        {_STRICT_STR.format(f='text')}
 FROM x"""
 
+DECODE_KEY_VALUE = 'SELECT topic, partition, "offset", decode("key") AS "key", decode(value) AS value FROM post_messages'
+
 # Job name -> its DuckDB statement.
 DUCKDB_SQL = {
     "coerce_posts": COERCE_POSTS,
@@ -362,6 +364,8 @@ DUCKDB_SQL = {
     "newest_windows": NEWEST_WINDOWS,
     "latest_window_per_resolution": LATEST_WINDOW_PER_RESOLUTION,
     "word_count": WORD_COUNT,
+    "word_count_formats": WORD_COUNT,
+    "decode_key_value": DECODE_KEY_VALUE,
     "top_words": TOP_WORDS,
     "running_mean_by_key": RUNNING_MEAN_BY_KEY,
     "parse_post_envelopes": PARSE_POST_ENVELOPES,

@@ -6,7 +6,6 @@ import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketmood.operators import records, sentiment, text

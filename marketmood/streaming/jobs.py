@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketmood.functions.sentiment import add_sentiment_scores, lexicon_rows
 from marketmood.operators import charts, records, windows
-from marketmood.schemas import BAR_AGGREGATE_TOPIC, BAR_TOPIC, POST_AGGREGATE_TOPIC, SENTIMENT_TOPIC
+from marketmood.schemas import BAR_AGGREGATE_TOPIC, POST_AGGREGATE_TOPIC, SENTIMENT_TOPIC
 from marketmood.session import work_dir
 from marketmood.sources.tables import read_table, stream_table
 from marketmood.streaming.logs import (

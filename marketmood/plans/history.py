@@ -18,7 +18,7 @@ from marketmood.operators.stats import corr_matrix
 from marketmood.schemas import BAR_TOPIC, BAR_VALUES, POST_TOPIC
 from marketmood.session import work_dir
 from marketmood.sinks.files import read_clean_csv, read_clean_csv_text, write_clean_csv
-from marketmood.sinks.topics import sink_topic_keyed
+from marketmood.sinks.topics import publish_keyed
 from marketmood.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -190,10 +190,13 @@ def publish_history(spark: SparkSession, base_dir: str, out: str | None = None,
         bars.withColumn("_k", F.lit(0)).withColumn("topic", F.lit(BAR_TOPIC)), created_at, keep=keep
     )
     records = bar_records.unionByName(post_records)
-    for topic in (BAR_TOPIC, POST_TOPIC):
-        sink_topic_keyed(records.where(F.col("topic") == topic), topic, "key",
-                         path=f"{out}/topics/{topic}", order="ts")
-    numbered = number_rows(records, ["ts", "_k", "key", "value"], "seq")
+    topics_path = f"{out}/topics"
+    publish_keyed(records, path=topics_path, event_time="ts")
+    # Number what was published: the written records carry the event time, so
+    # the merged order is rebuilt from them without reading the CSVs again.
+    published = spark.read.parquet(topics_path).withColumn(
+        "_k", F.when(F.col("topic") == BAR_TOPIC, F.lit(0)).otherwise(F.lit(1)))
+    numbered = number_rows(published, ["timestamp", "_k", "key", "value"], "seq")
     return numbered.select("seq", "topic", "key", "value")
 
 

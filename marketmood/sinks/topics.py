@@ -85,3 +85,28 @@ def sink_topic_keyed(df: DataFrame, topic: str, key: str = "key", servers: str |
     if path is None:
         raise ValueError("give either servers or the path of a file topic")
     out.write.mode("append").parquet(path)
+
+
+def publish_keyed(df: DataFrame, servers: str | None = None, path: str | None = None,
+                  key: str = "key", topic: str = "topic", event_time: str | None = None) -> None:
+    """Bulk-publishes ``key``/``value`` rows to the topic named in each row, in one write.
+
+    Rows are partitioned by topic and key, as a broker assigns partitions, and
+    sorted by ``event_time`` within each partition, so each key's records go
+    out in event-time order.  The event time travels as the record's
+    ``timestamp`` (a producer-set create time).  A file topic is written
+    partitioned by ``topic``.
+    """
+    cols = [F.col(key).alias("key"), F.col("value"), F.col(topic).alias("topic")]
+    if event_time:
+        cols.append(F.col(event_time).alias("timestamp"))
+    out = df.repartition(topic, key)
+    if event_time:
+        out = out.sortWithinPartitions(event_time)
+    out = out.select(*cols)
+    if servers:
+        out.write.format("kafka").option("kafka.bootstrap.servers", servers).save()
+        return
+    if path is None:
+        raise ValueError("give either servers or the path of a file topic")
+    out.write.mode("overwrite").partitionBy("topic").parquet(path)

@@ -182,3 +182,20 @@ def test_encoded_rows_parse_back(spark, small):
         obj = json.loads(r["value"])
         assert "\n" not in r["value"] and obj["word"] == r["word"]
         assert None not in obj.values()
+
+
+def test_publish_history_order(spark, medium):
+    import glob
+    import tempfile
+
+    out = tempfile.mkdtemp(prefix="publish-") + "/run"
+    got = [tuple(r) for r in history.publish_history(spark, medium, out).orderBy("seq").collect()]
+    posts = records.wrap_post_envelopes(history.kept_posts(spark, medium), history.PUBLISH_CREATED_AT, keep=("ts",))
+    bars = records.wrap_bar_envelopes(history.kept_bars(spark, medium), history.PUBLISH_CREATED_AT, keep=("ts",))
+    rows = [(r.ts, 1, r.key, r.value, "TWEET_INGESTION") for r in posts.collect()]
+    rows += [(r.ts, 0, r.key, r.value, "BITCOIN_INGESTION") for r in bars.collect()]
+    rows.sort(key=lambda t: (t[0], t[1], t[2] is not None, t[2] or "", t[3]))
+    want = [(i + 1, topic, key, value) for i, (_ts, _k, key, value, topic) in enumerate(rows)]
+    assert got == want
+    assert glob.glob(f"{out}/topics/topic=TWEET_INGESTION/*.parquet")
+    assert glob.glob(f"{out}/topics/topic=BITCOIN_INGESTION/*.parquet")

@@ -328,6 +328,49 @@ SELECT partition, "offset", {_json_int('p', '$.id', True)} AS id, {_STRICT_STR.f
        {_STRICT_STR.format(f='text')}
 FROM x"""
 
+
+# Decoded posts scored with the lexicon: tokens of a-z and apostrophes, terms
+# as hits, an intensifier before a hit scaling both values, a negator before
+# the hit (or before its intensifier) scaling polarity, clamped, then averaged.
+_SCORED_POSTS = _DECODED_POSTS + r""",
+lex AS (SELECT map_from_entries(list({'k': word, 'v': {'kind': kind, 'pol': coalesce(polarity, 0.0), 'sub': coalesce(subjectivity, 0.0), 'f': coalesce(factor, 1.0)}})) AS m FROM lexicon_terms WHERE word IS NOT NULL),
+withlex AS (SELECT posts.*, (SELECT m FROM lex) AS lm FROM posts),
+tok AS (SELECT withlex.*, list_transform(regexp_extract_all(lower(text), '[a-z'']+'), lambda t: lm[t]) AS e FROM withlex),
+hits AS (
+  SELECT tok.*, list_filter(list_transform(range(1, len(e) + 1), lambda i:
+     CASE WHEN e[i].kind = 'term' THEN
+       {'p': greatest(-1.0, least(1.0, e[i].pol
+              * CASE WHEN i > 1 AND e[i-1].kind = 'intensifier' THEN e[i-1].f ELSE 1.0 END
+              * CASE WHEN i > 1 AND e[i-1].kind = 'intensifier'
+                     THEN (CASE WHEN i > 2 AND e[i-2].kind = 'negator' THEN e[i-2].f ELSE 1.0 END)
+                     ELSE (CASE WHEN i > 1 AND e[i-1].kind = 'negator' THEN e[i-1].f ELSE 1.0 END) END)),
+        's': greatest(0.0, least(1.0, e[i].sub
+              * CASE WHEN i > 1 AND e[i-1].kind = 'intensifier' THEN e[i-1].f ELSE 1.0 END))}
+     END), lambda h: h IS NOT NULL) AS hs
+  FROM tok),
+scored AS (
+  SELECT hits.*,
+    CASE WHEN text IS NULL THEN NULL WHEN len(hs) = 0 THEN 0.0
+         ELSE list_reduce(list_transform(hs, lambda h: h.p), lambda a, b: a + b) / len(hs) END AS sentiment_polarity,
+    CASE WHEN text IS NULL THEN NULL WHEN len(hs) = 0 THEN 0.0
+         ELSE list_reduce(list_transform(hs, lambda h: h.s), lambda a, b: a + b) / len(hs) END AS sentiment_subjectivity
+  FROM hits)"""
+
+_SCORED_WITH = f"WITH {_SCORED_POSTS}\n"
+SCORE_SENTIMENT = _SCORED_WITH + 'SELECT partition, "offset", id, text, sentiment_polarity, sentiment_subjectivity FROM scored'
+_LABEL = ("CASE WHEN sentiment_polarity > 0 THEN 'positive' WHEN sentiment_polarity < 0 THEN 'negative' "
+          "WHEN sentiment_polarity = 0 THEN 'neutral' END")
+LABEL_SENTIMENT = _SCORED_WITH + f'SELECT partition, "offset", sentiment_polarity, {_LABEL} AS label FROM scored'
+SENTIMENT_LABEL_SHARE = _SCORED_WITH + f"""SELECT window_start,
+       count(*) FILTER (WHERE label = 'positive') AS positive, count(*) FILTER (WHERE label = 'negative') AS negative,
+       count(*) FILTER (WHERE label = 'neutral') AS neutral, count(*) FILTER (WHERE label IS NULL) AS unscored
+FROM (SELECT date_trunc('hour', ts) AS window_start, {_LABEL} AS label FROM scored WHERE ts IS NOT NULL)
+GROUP BY window_start"""
+TUMBLING_SENTIMENT = _SCORED_WITH + """SELECT CAST(to_timestamp(floor(epoch(ts) / 300) * 300) AS TIMESTAMP) AS window_start,
+       CAST(to_timestamp(floor(epoch(ts) / 300) * 300 + 300) AS TIMESTAMP) AS window_end,
+       sum(likes) AS total_likes, count(*) AS total_tweets, avg(sentiment_polarity) AS sentiment
+FROM scored WHERE ts IS NOT NULL GROUP BY 1, 2"""
+
 DECODE_KEY_VALUE = 'SELECT topic, partition, "offset", decode("key") AS "key", decode(value) AS value FROM post_messages'
 
 # Job name -> its DuckDB statement.
@@ -366,6 +409,15 @@ DUCKDB_SQL = {
     "word_count": WORD_COUNT,
     "word_count_formats": WORD_COUNT,
     "decode_key_value": DECODE_KEY_VALUE,
+    "score_sentiment": SCORE_SENTIMENT,
+    "label_sentiment": LABEL_SENTIMENT,
+    "sentiment_label_share": SENTIMENT_LABEL_SHARE,
+    "tumbling_sentiment": TUMBLING_SENTIMENT,
+    # Streams read as one micro-batch drop nothing and end in the batch result.
+    "window_metrics_stream": TUMBLING_SENTIMENT,
+    "stream_engagement_update": TUMBLING_ENGAGEMENT,
+    "delimited_window_stream": TUMBLING_ENGAGEMENT,
+    "stream_union_resolutions": UNION_RESOLUTIONS,
     "top_words": TOP_WORDS,
     "running_mean_by_key": RUNNING_MEAN_BY_KEY,
     "parse_post_envelopes": PARSE_POST_ENVELOPES,

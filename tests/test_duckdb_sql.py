@@ -6,6 +6,7 @@ import pytest
 
 from compare import diff, duck_connection
 from marketmood.plans import charts, history, topics
+from marketmood.streaming import jobs
 from marketmood.plans.duckdb_sql import DUCKDB_SQL
 
 
@@ -14,6 +15,9 @@ def job(name):
         fn = getattr(module, name, None)
         if fn is not None:
             return fn
+    fn = getattr(jobs, f"{name}_query", None)
+    if fn is not None:
+        return fn
     raise KeyError(name)
 
 

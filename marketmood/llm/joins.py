@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketmood.session import work_dir
+
 FILTER_BUCKETS = 1 << 20
 
 
@@ -20,6 +22,13 @@ def computed_once(df: DataFrame, *columns: Column | str) -> DataFrame:
     return df.select(F.explode(F.array(F.struct(*columns))).alias("_row")).select("_row.*")
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder as Parquet and read back: lineage ends there, in compressed columns."""
+    path = work_dir(df.sparkSession, "kept")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def keep_possible(df: DataFrame, key: Column, keys: DataFrame, buckets: int = FILTER_BUCKETS) -> DataFrame:
     """Rows of ``df`` whose 64-bit ``key`` may be among the values of the only column of ``keys``.
 

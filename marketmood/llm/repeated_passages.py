@@ -24,9 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmood.llm.joins import keep_possible, salted_join
+from marketmood.llm.joins import keep_possible, salted_join, written
 from marketmood.llm.rows import map_rows
-from marketmood.session import shared_root
 from marketmood.sources.tables import table_path
 
 WINDOW = 50
@@ -97,24 +96,23 @@ def _cut(rows: Iterator[tuple]) -> Iterator[tuple]:
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, the ``kept`` words, ``n_words`` before and ``n_removed``."""
-    shared_root(docs.sparkSession)
     texts = docs.select("doc_id", F.coalesce("doc_id", F.lit(NO_ID)).alias("order"),
                         F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("text"))
     ids = texts.select("order", "key")
     groups = ids.groupBy("key").agg(F.min("order").alias("first"), F.max("order").alias("last")).where("first < last")
-    copies = salted_join(ids, groups.drop("last"), ["key"], F.col("order")).where("order > first") \
-        .select("order", "key").distinct().checkpoint()
+    copies = written(salted_join(ids, groups.drop("last"), ["key"], F.col("order")).where("order > first")
+                     .select("order", "key").distinct())
 
     long = texts.where(F.octet_length("text") >= 2 * WINDOW - 1)
-    found = map_rows(long.select("order", "key", "text"), _anchor_rows, "order long, key long, anchor long") \
-        .join(copies, ["order", "key"], "left_anti").checkpoint()
+    found = written(map_rows(long.select("order", "key", "text"), _anchor_rows, "order long, key long, anchor long")
+                    .join(copies, ["order", "key"], "left_anti"))
     shared = found.groupBy("anchor").agg(F.min("order").alias("first"), F.max("order").alias("last")) \
         .where("first < last").select("anchor")
-    suspects = salted_join(found, shared, ["anchor"], F.col("order")) \
-        .groupBy("order", "key").agg(F.collect_set("anchor").alias("anchors")).checkpoint()
+    suspects = written(salted_join(found, shared, ["anchor"], F.col("order"))
+                       .groupBy("order", "key").agg(F.collect_set("anchor").alias("anchors")))
     held = keep_possible(long, F.col("key"), suspects.select("key")).join(suspects, ["order", "key"])
-    windows = map_rows(held.select("order", "key", "text", "anchors"), _window_rows,
-                       "order long, key long, window long, start int").checkpoint()
+    windows = written(map_rows(held.select("order", "key", "text", "anchors"), _window_rows,
+                               "order long, key long, window long, start int"))
     earliest = windows.groupBy("window").agg(F.min("order").alias("first"), F.max("order").alias("last")) \
         .where("first < last").drop("last")
     repeats = salted_join(windows, earliest, ["window"], F.col("order")).where("order > first") \

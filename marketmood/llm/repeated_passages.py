@@ -115,7 +115,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
                                "order long, key long, window long, start int"))
     earliest = windows.groupBy("window").agg(F.min("order").alias("first"), F.max("order").alias("last")) \
         .where("first < last").drop("last")
-    repeats = salted_join(windows, earliest, ["window"], F.col("order")).where("order > first") \
+    repeats = salted_join(windows, earliest, ["window"], F.col("order"), salts=4).where("order > first") \
         .groupBy("order", "key").agg(F.collect_set("start").alias("starts"))
 
     marks = repeats.select("order", "key", F.lit(False).alias("copied"), "starts") \

@@ -37,8 +37,17 @@ def utf8_text(c: Column | str) -> Column:
 
 
 def lenient_object(text: Column) -> Column:
-    """A JSON object as ``map<string,string>`` of its top-level fields, else null."""
-    return F.from_json(text, TEXT_MAP, LENIENT_JSON_OPTIONS)
+    """A text that is one JSON object, as ``map<string,string>`` of its top-level fields, else null.
+
+    The parser stops after the first value it finds.  Read as the only element of
+    an array, text behind the object makes the array unreadable or longer.
+    """
+    found = F.from_json(_as_array(text), T.ArrayType(TEXT_MAP), LENIENT_JSON_OPTIONS)
+    return F.when(F.size(found) == 1, F.get(found, 0))
+
+
+def _as_array(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit("]"))
 
 
 def has_field(obj: Column, name: str) -> Column:
@@ -48,7 +57,8 @@ def has_field(obj: Column, name: str) -> Column:
 
 def strict_parse(text: Column) -> Column:
     """Standard JSON as a variant, null when unreadable (no single quotes, no NaN)."""
-    return F.try_parse_json(text)
+    found = F.try_parse_json(_as_array(text))
+    return F.when(F.try_variant_get(found, "$[1]", "variant").isNull(), F.try_variant_get(found, "$[0]", "variant"))
 
 
 def variant_kind(v: Column, path: str) -> Column:

@@ -11,13 +11,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer written as optional sign and ASCII digits.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # Digits only, as epoch seconds are written.
-DIGITS_TEXT = r"^[0-9]+$"
+DIGITS_TEXT = r"^[0-9]+\z"
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # yyyy-MM-dd HH:mm:ss, T allowed for the space, then Z, +HH, -HH, +HH:MM or -HH:MM.
-TIME_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(Z|[+-][0-9]{2}(:[0-9]{2})?)?$"
+TIME_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(Z|[+-][0-9]{2}(:[0-9]{2})?)?\z"
 # Greatest epoch second that is still a valid timestamp (9999-12-31 23:59:59).
 MAX_EPOCH_SECONDS = 253402300799
 
@@ -93,7 +93,7 @@ def parse_time_text(c: Column | str) -> Column:
     )
     text = F.concat(date, F.lit(" "), clock, offset)
     parsed = F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ssXXX"))
-    epoch = F.when(F.length(c) <= 12, epoch_seconds_to_timestamp(c.try_cast("bigint")))
+    epoch = epoch_seconds_to_timestamp(c.try_cast("bigint"))
     return F.when(c.rlike(DIGITS_TEXT), epoch).when(c.rlike(TIME_TEXT), parsed)
 
 

@@ -9,6 +9,8 @@ a second pass over the data.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
@@ -99,12 +101,22 @@ def filter_date_range(df: DataFrame, start: str = STUDY_START, end: str = STUDY_
 
     On a stored, typed column the bounds are literals the filter carries to
     the scan, pruning files and row groups.  Set ``computed`` when ``ts`` is
-    parsed from text in the same plan, so the parse is not repeated in a
-    pushed-down filter (see ``operators.filtering``).
+    parsed from text in the same plan: the time then leaves a generator, so the
+    parse is not repeated in a pushed-down filter (see ``operators.filtering``)
+    and the other columns are still pruned from the scan.
     """
     t = F.col(col)
     cond = (t >= F.to_timestamp(F.lit(start))) & (t < F.to_timestamp(F.lit(end)))
-    return keep_where(df, cond) if computed else df.where(cond)
+    if not computed:
+        return df.where(cond)
+    inside = F.explode(F.when(F.coalesce(cond, F.lit(False)), F.array(t))).alias(col)
+    return df.select(*[c for c in df.columns if c != col], inside).select(*df.columns)
+
+
+def in_epoch_range(raw: DataFrame, start: str = STUDY_START, end: str = STUDY_END, col: str = "timestamp") -> DataFrame:
+    """Rows whose stored epoch second lies in the period; the bounds reach the scan, which skips row groups."""
+    bound = lambda text: int(datetime.fromisoformat(text).replace(tzinfo=timezone.utc).timestamp())
+    return raw.where((F.col(col) >= bound(start)) & (F.col(col) < bound(end)))
 
 
 def any_missing(cols: list[str]) -> Column:

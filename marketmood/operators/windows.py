@@ -29,17 +29,20 @@ def windowed_agg(
     slide: str | None = None,
     delay: str | None = None,
     keys: Sequence[str] = (),
+    keep_window: bool = False,
 ) -> DataFrame:
     """Groups rows with a non-null time into windows (and ``keys``) and applies ``aggs``.
 
     Output columns: ``window_start``, ``window_end``, the keys, then the aggregates.
+    ``keep_window`` puts ``window`` first: it alone carries the watermark, which a
+    join of two streams needs to drop its state.
     """
     src = df.where(F.col(time_col).isNotNull())
     if delay:
         src = src.withWatermark(time_col, delay)
     win = F.window(time_col, width, slide) if slide else F.window(time_col, width)
     out = src.groupBy(win.alias("window"), *keys).agg(*aggs)
-    return out.select(*window_columns(), *keys, *[c for c in out.columns if c not in ("window", *keys)])
+    return out.select(*["window"] * keep_window, *window_columns(), *keys, *[c for c in out.columns if c not in ("window", *keys)])
 
 
 def tumbling_engagement(posts: DataFrame, width: str = "5 minutes", delay: str | None = None) -> DataFrame:

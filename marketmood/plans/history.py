@@ -50,7 +50,8 @@ def kept_posts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def kept_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bars the cleaning keeps: complete rows inside the study period, repeats included."""
-    return cleaning.filter_date_range(cleaning.drop_incomplete_rows(typed_bars(spark, base_dir)))
+    studied = cleaning.in_epoch_range(read_table(spark, base_dir, "bar_history"))
+    return cleaning.drop_incomplete_rows(cleaning.coerce_bars(studied))
 
 
 # -- typing and filtering -------------------------------------------------

@@ -13,17 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from marketmood.session import use_utc
 
 
-# Scan split counts per set of input files; planning a scan to count its
-# splits costs a little each time, and the answer only depends on the files.
-_SPLITS: dict[tuple[str, ...], int] = {}
+def scan_splits(df: DataFrame) -> int:
+    """How many partitions a batch scan of ``df`` starts with."""
+    return df.rdd.getNumPartitions()
 
 
-def scan_splits(df: DataFrame) -> int:
-    """How many partitions a batch scan of ``df`` starts with (cached per set of input files)."""
-    files = tuple(sorted(df.inputFiles()))
-    if files not in _SPLITS:
-        _SPLITS[files] = df.rdd.getNumPartitions()
-    return _SPLITS[files]
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in whatever store it lies."""
+    jvm = spark.sparkContext._jvm
+    where = jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(where).isDirectory()
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -52,8 +51,9 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
                  spread: bool = True) -> DataFrame:
     """One input table replayed as a streaming DataFrame with the stored schema.
 
-    The file source watches ``base_dir`` and picks the table's files by name,
-    so new files dropped next to it are picked up by later micro-batches.  As
+    A table stored as a folder of part files is watched as it is, so later
+    micro-batches pick up files added to it.  The file source takes folders
+    only, so a table in a single file is picked from ``base_dir`` by name.  As
     for batch reads, a table stored in fewer splits than the cluster has task
     slots is spread round-robin in each micro-batch, so per-record decoding
     does not run in one task.  (A Kafka source gets the same effect from its
@@ -61,10 +61,12 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
     """
     use_utc(spark)
     stored = spark.read.parquet(table_path(base_dir, name))
-    reader = spark.readStream.schema(stored.schema).option("pathGlobFilter", f"{name}.parquet")
+    reader, path = spark.readStream.schema(stored.schema), table_path(base_dir, name)
+    if not is_folder(spark, path):
+        reader, path = reader.option("pathGlobFilter", f"{name}.parquet"), base_dir
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(base_dir)
+    stream = reader.parquet(path)
     if "timestamp" in stream.columns and dict(stream.dtypes)["timestamp"].startswith("timestamp"):
         stream = stream.withColumn("timestamp", stream["timestamp"].cast("timestamp"))
     slots = spark.sparkContext.defaultParallelism

@@ -139,12 +139,12 @@ def sentiment_price_join_stream(scored: DataFrame, bars: DataFrame, width: str =
     """
     p = windows.windowed_agg(scored, [
         F.count(F.lit(1)).alias("total_tweets"), F.avg("sentiment_polarity").alias("sentiment"),
-    ], width=width, delay=delay)
+    ], width=width, delay=delay, keep_window=True)
     b = windows.windowed_agg(bars, [
         F.count(F.lit(1)).alias("total_records"), F.avg("close").alias("average_close"),
         F.avg("weighted_price").alias("average_weighted_price"),
-    ], width=width, delay=delay)
-    return p.join(b, ["window_start", "window_end"], "inner").select(
+    ], width=width, delay=delay, keep_window=True)
+    return p.join(b.drop("window_start", "window_end"), "window", "inner").select(
         "window_start", "window_end", "total_tweets", "sentiment",
         "total_records", "average_close", "average_weighted_price",
     )
@@ -342,6 +342,10 @@ def archive_stream(rows: DataFrame, path: str, checkpoint: str, fmt: str = "parq
 # -- query helpers: replay stored tables as streams -------------------------------
 
 _DRAIN = {"availableNow": True}
+_REJECT_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()), T.StructField("reason", T.StringType()), T.StructField("value", T.StringType()),
+])
 
 
 def _lexicon(spark: SparkSession, base_dir: str) -> list:
@@ -357,6 +361,24 @@ def enrich_post_stream_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_scored_topic(spark, f"{base}/topic")
 
 
+def post_rejects_stream_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The quarantine of the enrichment stream over the whole post topic: records it can't decode, with a reason."""
+    base = work_dir(spark, "post_rejects_stream")
+    q = enrich_post_stream(stream_table(spark, base_dir, "post_messages"), _lexicon(spark, base_dir),
+                           f"{base}/topic", f"{base}/rejects", f"{base}/checkpoint", _DRAIN)
+    run_available([q])
+    return read_log(spark, f"{base}/rejects", _REJECT_SCHEMA).select(*_REJECT_SCHEMA.fieldNames())
+
+
+def stream_running_mean_by_key_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The running count and mean of event values per type, kept by an update-mode stream."""
+    base = work_dir(spark, "stream_running_mean_by_key")
+    q = running_mean_update(stream_table(spark, base_dir, "events"), "event_type", "value", f"{base}/log",
+                            f"{base}/checkpoint", _DRAIN)
+    run_available([q])
+    return read_running_mean(spark, f"{base}/log", "event_type")
+
+
 def stream_tumbling_sentiment_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Closed five-minute post windows emitted by an append-mode stream."""
     base = work_dir(spark, "stream_tumbling_sentiment")

@@ -36,7 +36,7 @@ TIERS = (64, 128, 256, 512, 1024, 2048)
 END = 1
 STEP_TOKENS = 1 << 16
 POOL_TOKENS = 1 << 20  # pieces that wait for a place in a window, per task
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
 WIDTH = 4  # bytes of an id
 
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "

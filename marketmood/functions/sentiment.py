@@ -17,11 +17,9 @@ Computational Linguistics 37(2), 2011), with these rules:
 A lexicon value that is missing counts as 0 (the token is still a hit), and a
 modifier without a factor changes nothing.
 
-The lexicon is a small dimension table.  It is inlined into the plan as a map
-literal (so scoring needs no shuffle and no state, and runs on streams), after
-its size has been checked against ``MAX_INLINE_LEXICON``.  A larger lexicon is
-scored by ``sentiment_scores_joined``, which joins tokens to the lexicon table
-instead; both give the same scores.
+Of several lexicon rows for one word, the least by kind, polarity, subjectivity
+and factor counts.  The lexicon is joined to the texts' tokens, whatever its
+size; adaptive execution broadcasts it where it measures small.
 """
 
 from __future__ import annotations
@@ -30,47 +28,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TOKEN_PATTERN = "[a-z']+"
-MAX_INLINE_LEXICON = 5000
-
-_ENTRY_TYPE = "struct<kind:string,polarity:double,subjectivity:double,factor:double>"
-
-
-def lexicon_rows(lexicon: DataFrame, limit: int = MAX_INLINE_LEXICON) -> list:
-    """The lexicon's rows, fetched only after checking that there are at most ``limit``."""
-    rows = lexicon.select("word", "kind", "polarity", "subjectivity", "factor").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(
-            f"lexicon has more than {limit} entries; score it with sentiment_scores_joined instead"
-        )
-    return [r for r in rows if r["word"] is not None]
-
-
-def _sql_string(v: str | None) -> str:
-    if v is None:
-        return "CAST(NULL AS STRING)"
-    return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _sql_double(v: float | None) -> str:
-    # repr gives the shortest text that parses back to the same double.
-    return "CAST(NULL AS DOUBLE)" if v is None else f"CAST('{float(v)!r}' AS DOUBLE)"
-
-
-def lexicon_map(rows: list) -> Column:
-    """Map literal ``word -> struct(kind, polarity, subjectivity, factor)``.
-
-    It is written as one SQL expression, so building it costs one call into
-    the JVM however many entries the lexicon has.
-    """
-    if not rows:
-        return F.create_map().cast(f"map<string,{_ENTRY_TYPE}>")
-    words = ", ".join(_sql_string(r["word"]) for r in rows)
-    entries = ", ".join(
-        f"named_struct('kind', {_sql_string(r['kind'])}, 'polarity', {_sql_double(r['polarity'])}, "
-        f"'subjectivity', {_sql_double(r['subjectivity'])}, 'factor', {_sql_double(r['factor'])})"
-        for r in rows
-    )
-    return F.expr(f"map_from_arrays(array({words}), array({entries}))")
 
 
 def tokens(text: Column) -> Column:
@@ -82,64 +39,65 @@ def _clamp(c: Column, lo: float, hi: float) -> Column:
     return F.least(F.greatest(c, F.lit(lo)), F.lit(hi))
 
 
-def token_entries(toks: Column, lex: Column, words: list[str] | None = None) -> Column:
-    """Each token's lexicon entry (null for unknown tokens).
-
-    With ``words`` a hash-set membership test (``IN`` over literals) runs
-    first, so the map is searched only for the few tokens that are in it.
-    """
-    if words:
-        return F.transform(toks, lambda t: F.when(t.isin(words), F.try_element_at(lex, t)))
-    return F.transform(toks, lambda t: F.try_element_at(lex, t))
+def _entries(lexicon: DataFrame) -> DataFrame:
+    """One row per word: ``word`` and its entry ``e``."""
+    entry = F.struct("kind", "polarity", "subjectivity", "factor")
+    return lexicon.where("word is not null").groupBy("word").agg(F.min(entry).alias("e"))
 
 
-def hit_scores(ents: Column) -> Column:
-    """Array of ``struct(polarity, subjectivity)``, one per hit, in text order.
+def _hits(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Per text key ``_h1``, ``_h2``: its hits in text order, as structs of place, polarity and subjectivity.
 
-    ``ents`` must be a column reference (see ``token_entries``): the lambda
-    reads it at three positions per token, which is cheap only when the array
-    is computed once per row.
+    Every token is emitted with its two predecessors; the join with the terms
+    keeps only hits.  Copies of a text give the same hits, which the set holds
+    once, already before the shuffle.
     """
-    n = F.size(ents)
-    positions = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
-
-    def score(i: Column) -> Column:
-        e = F.get(ents, i)
-        p1 = F.get(ents, i - 1)
-        p2 = F.get(ents, i - 2)
-        p1_int = F.coalesce(p1["kind"] == "intensifier", F.lit(False))
-        one, zero = F.lit(1.0), F.lit(0.0)
-        int_f = F.when(p1_int, F.coalesce(p1["factor"], one)).otherwise(one)
-        neg = F.when(p1_int, p2).otherwise(p1)
-        is_neg = F.coalesce(neg["kind"] == "negator", F.lit(False))
-        neg_f = F.when(is_neg, F.coalesce(neg["factor"], one)).otherwise(one)
-        hit = F.struct(
-            _clamp(F.coalesce(e["polarity"], zero) * int_f * neg_f, -1.0, 1.0).alias("polarity"),
-            _clamp(F.coalesce(e["subjectivity"], zero) * int_f, 0.0, 1.0).alias("subjectivity"),
-        )
-        return F.when(F.coalesce(e["kind"] == "term", F.lit(False)), hit)
-
-    return F.filter(F.transform(positions, score), lambda h: h.isNotNull())
+    entries = _entries(lexicon)
+    modifiers = entries.where(F.col("e.kind").isin("intensifier", "negator"))
+    toks = F.col("_tokens")
+    token = F.transform(toks, lambda t, i: F.struct(
+        i.alias("i"), t.alias("word"), F.get(toks, i - 1).alias("p1"), F.get(toks, i - 2).alias("p2")))
+    found = texts.select("_h1", "_h2", F.explode(token).alias("t")).select("_h1", "_h2", "t.*") \
+        .join(entries.where("e.kind = 'term'"), "word") \
+        .join(modifiers.select(F.col("word").alias("p1"), F.col("e").alias("m1")), "p1", "left") \
+        .join(modifiers.select(F.col("word").alias("p2"), F.col("e").alias("m2")), "p2", "left")
+    one, zero = F.lit(1.0), F.lit(0.0)
+    intensified = F.coalesce(F.col("m1.kind") == "intensifier", F.lit(False))
+    stronger = F.when(intensified, F.coalesce("m1.factor", one)).otherwise(one)
+    before = F.when(intensified, F.col("m2")).otherwise(F.col("m1"))
+    turned = F.when(before["kind"] == "negator", F.coalesce(before["factor"], one)).otherwise(one)
+    hit = F.struct(
+        "i",
+        _clamp(F.coalesce("e.polarity", zero) * stronger * turned, -1.0, 1.0).alias("polarity"),
+        _clamp(F.coalesce("e.subjectivity", zero) * stronger, 0.0, 1.0).alias("subjectivity"),
+    )
+    return found.groupBy("_h1", "_h2").agg(F.array_sort(F.collect_set(hit)).alias("_hits"))
 
 
 def _mean_of(hits: Column, field: str) -> Column:
-    total = F.aggregate(hits, F.lit(0.0), lambda acc, h: acc + F.coalesce(h[field], F.lit(0.0)))
-    return F.when(F.size(hits) == 0, F.lit(0.0)).otherwise(total / F.size(hits))
+    total = F.aggregate(hits, F.lit(0.0), lambda acc, h: acc + h[field])
+    return F.coalesce(total / F.size(hits), F.lit(0.0))
+
 
+def add_sentiment_scores(df: DataFrame, lexicon: DataFrame, text_col: str = "text") -> DataFrame:
+    """Adds ``sentiment_polarity`` and ``sentiment_subjectivity`` (doubles) from ``text_col``.
 
-def add_sentiment_scores(df: DataFrame, lexicon_rows_: list, text_col: str = "text") -> DataFrame:
-    """Adds ``sentiment_polarity`` and ``sentiment_subjectivity`` (doubles) from ``text_col``."""
-    lex = lexicon_map(lexicon_rows_)
-    ents, hits = "_sentiment_entries", "_sentiment_hits"
-    words = [r["word"] for r in lexicon_rows_]
-    scored = df.withColumn(ents, token_entries(tokens(F.col(text_col)), lex, words)) \
-        .withColumn(hits, hit_scores(F.col(ents)))
-    text_null = F.col(text_col).isNull()
-    return scored.withColumn(
-        "sentiment_polarity", F.when(~text_null, _mean_of(F.col(hits), "polarity"))
-    ).withColumn(
-        "sentiment_subjectivity", F.when(~text_null, _mean_of(F.col(hits), "subjectivity"))
-    ).drop(ents, hits)
+    ``lexicon`` has the columns ``word, kind, polarity, subjectivity, factor``.
+    Scores are computed per text and joined back by two hashes of it, so the
+    text itself is shuffled only if the caller keeps it.
+    """
+    text = F.col(text_col)
+    keyed = df.withColumn("_h1", F.xxhash64(text)).withColumn("_h2", F.xxhash64(F.lit(1), text)) \
+        .withColumn("_has_text", text.isNotNull())
+    texts = df.select(F.xxhash64(text).alias("_h1"), F.xxhash64(F.lit(1), text).alias("_h2"),
+                      tokens(text).alias("_tokens"))
+    scores = _hits(texts, lexicon).select("_h1", "_h2", _mean_of(F.col("_hits"), "polarity").alias("_polarity"),
+                                          _mean_of(F.col("_hits"), "subjectivity").alias("_subjectivity"))
+    score = lambda name: F.when(F.col("_has_text"), F.coalesce(name, F.lit(0.0)))
+    return keyed.join(scores, ["_h1", "_h2"], "left") \
+        .withColumn("sentiment_polarity", score("_polarity")) \
+        .withColumn("sentiment_subjectivity", score("_subjectivity")) \
+        .drop("_h1", "_h2", "_has_text", "_polarity", "_subjectivity")
 
 
 def sentiment_label(polarity: Column) -> Column:
@@ -149,43 +107,3 @@ def sentiment_label(polarity: Column) -> Column:
         .when(polarity < 0, F.lit("negative"))
         .when(polarity == 0, F.lit("neutral"))
     )
-
-
-def sentiment_scores_joined(df: DataFrame, lexicon: DataFrame, keys: list[str], text_col: str = "text") -> DataFrame:
-    """Adds the two scores by joining tokens to a lexicon table of any size.
-
-    ``keys`` must identify each row of ``df``.  Every token is emitted with its
-    two predecessors; an inner join with the terms keeps only hits (Spark can
-    prefilter the token side with a runtime Bloom filter of the terms, and
-    adaptive execution splits a hot word's partition), modifiers are joined
-    on the predecessors, and hits are summed per row and joined back.
-    """
-    toks = tokens(F.col(text_col))
-    n = F.size(toks)
-    positions = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
-    triples = F.transform(positions, lambda i: F.struct(
-        F.get(toks, i).alias("tok"), F.get(toks, i - 1).alias("p1"), F.get(toks, i - 2).alias("p2")))
-    exploded = df.select(*keys, F.explode(triples).alias("t")).select(*keys, "t.tok", "t.p1", "t.p2")
-    terms = lexicon.where(F.col("kind") == "term").select(
-        F.col("word").alias("tok"), F.col("polarity").alias("_pol"), F.col("subjectivity").alias("_sub"))
-    mods = lexicon.where(F.col("kind").isin("intensifier", "negator"))
-    m1 = mods.select(F.col("word").alias("p1"), F.col("kind").alias("k1"), F.col("factor").alias("f1"))
-    m2 = mods.select(F.col("word").alias("p2"), F.col("kind").alias("k2"), F.col("factor").alias("f2"))
-    hits = exploded.join(terms, "tok").join(m1, "p1", "left").join(m2, "p2", "left")
-    one, zero = F.lit(1.0), F.lit(0.0)
-    p1_int = F.coalesce(F.col("k1") == "intensifier", F.lit(False))
-    int_f = F.when(p1_int, F.coalesce(F.col("f1"), one)).otherwise(one)
-    neg_kind = F.when(p1_int, F.col("k2")).otherwise(F.col("k1"))
-    neg_factor = F.when(p1_int, F.col("f2")).otherwise(F.col("f1"))
-    neg_f = F.when(F.coalesce(neg_kind == "negator", F.lit(False)), F.coalesce(neg_factor, one)).otherwise(one)
-    pol = _clamp(F.coalesce(F.col("_pol"), zero) * int_f * neg_f, -1.0, 1.0)
-    sub = _clamp(F.coalesce(F.col("_sub"), zero) * int_f, 0.0, 1.0)
-    per_row = hits.groupBy(*keys).agg(F.sum(pol).alias("_sp"), F.sum(sub).alias("_ss"), F.count(F.lit(1)).alias("_n"))
-    out = df.join(per_row, keys, "left")
-    text_null = F.col(text_col).isNull()
-    has = F.col("_n").isNotNull()
-    return out.withColumn(
-        "sentiment_polarity", F.when(~text_null, F.when(has, F.col("_sp") / F.col("_n")).otherwise(zero))
-    ).withColumn(
-        "sentiment_subjectivity", F.when(~text_null, F.when(has, F.col("_ss") / F.col("_n")).otherwise(zero))
-    ).drop("_sp", "_ss", "_n")

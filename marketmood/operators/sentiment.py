@@ -1,7 +1,6 @@
-"""Sentiment scoring of post text.
+"""Sentiment labels, and scoring of post text by a caller's own function.
 
-``score_sentiment`` uses the lexicon method in native expressions (see
-``marketmood.functions.sentiment``).  ``custom_sentiment`` runs a caller's
+The lexicon method is in ``marketmood.functions.sentiment``.  ``custom_sentiment`` runs a caller's
 own scoring function, for example a third-party model, through an Arrow-batched
 pandas UDF; it is the only Python evaluation in the library's post path.
 """
@@ -15,32 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketmood.functions.sentiment import (
-    MAX_INLINE_LEXICON,
-    add_sentiment_scores,
-    sentiment_label,
-    sentiment_scores_joined,
-)
-
-
-def score_sentiment(df: DataFrame, lexicon: DataFrame | list, text_col: str = "text",
-                    keys: list[str] | None = None) -> DataFrame:
-    """Adds ``sentiment_polarity`` and ``sentiment_subjectivity`` scored with ``lexicon``.
-
-    ``lexicon`` is a DataFrame of ``word, kind, polarity, subjectivity,
-    factor`` or rows already fetched.  A lexicon of at most
-    ``MAX_INLINE_LEXICON`` entries is inlined into the plan; a larger one is
-    joined, which needs ``keys`` naming columns that identify each row.
-    """
-    if isinstance(lexicon, list):
-        return add_sentiment_scores(df, lexicon, text_col)
-    fetched = lexicon.select("word", "kind", "polarity", "subjectivity", "factor") \
-        .limit(MAX_INLINE_LEXICON + 1).collect()
-    if len(fetched) <= MAX_INLINE_LEXICON:
-        return add_sentiment_scores(df, [r for r in fetched if r["word"] is not None], text_col)
-    if not keys:
-        raise ValueError("a lexicon this large is joined; pass keys that identify each row")
-    return sentiment_scores_joined(df, lexicon, keys, text_col)
+from marketmood.functions.sentiment import sentiment_label
 
 
 def add_label(df: DataFrame) -> DataFrame:

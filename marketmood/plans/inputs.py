@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmood.operators import records, sentiment
+from marketmood.functions.sentiment import add_sentiment_scores
+from marketmood.operators import records
 from marketmood.sources.tables import read_messages, read_table
 
 
@@ -32,8 +33,7 @@ def decoded_posts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def scored_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decoded posts with lexicon sentiment scores."""
-    return sentiment.score_sentiment(decoded_posts(spark, base_dir), lexicon(spark, base_dir),
-                                     keys=["partition", "offset"])
+    return add_sentiment_scores(decoded_posts(spark, base_dir), lexicon(spark, base_dir))
 
 
 def decoded_bars(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from marketmood.operators import records, sentiment, text
 from marketmood.plans import inputs
@@ -81,33 +80,22 @@ def encode_rows_json(spark: SparkSession, base_dir: str) -> DataFrame:
     return records.encode_json(lex.select("word", "kind", "polarity", "subjectivity", "factor"), keep=("word",))
 
 
-def _hit_counter(rows: list):
-    """A small per-text scorer: counts of positive and negative lexicon terms in the text."""
-    pos = {r["word"] for r in rows if r["kind"] == "term" and (r["polarity"] or 0) > 0}
-    neg = {r["word"] for r in rows if r["kind"] == "term" and (r["polarity"] or 0) < 0}
-    token = re.compile(r"[a-z']+")
+_SHOUTED = re.compile(r"\b[A-Z]{3,}\b")
 
-    def score(t: str | None):
-        if t is None:
-            return None
-        toks = token.findall(t.lower())
-        return {"positive_terms": sum(w in pos for w in toks), "negative_terms": sum(w in neg for w in toks)}
 
-    return score
+def _emphasis(t: str | None) -> dict | None:
+    """A small per-text scorer: how loud a post is."""
+    return None if t is None else {"exclamations": t.count("!"), "shouted_words": len(_SHOUTED.findall(t))}
 
 
 def custom_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decoded posts with a caller-supplied scorer's struct result flattened into columns.
 
-    The registered scorer counts positive and negative lexicon terms per post;
-    any Python function of the text can take its place.
+    The scorer counts exclamation marks and words in capitals; any Python
+    function of the text can take its place.
     """
-    from marketmood.functions.sentiment import lexicon_rows
-
-    scorer = _hit_counter(lexicon_rows(inputs.lexicon(spark, base_dir)))
-    rtype = T.StructType([T.StructField("positive_terms", T.LongType()), T.StructField("negative_terms", T.LongType())])
     posts = inputs.decoded_posts(spark, base_dir).select("partition", "offset", "id", "text")
-    return sentiment.custom_sentiment(posts, scorer, rtype)
+    return sentiment.custom_sentiment(posts, _emphasis, "exclamations long, shouted_words long")
 
 
 def word_count(spark: SparkSession, base_dir: str) -> DataFrame:

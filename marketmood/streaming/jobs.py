@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from marketmood.functions.sentiment import add_sentiment_scores, lexicon_rows
+from marketmood.functions.sentiment import add_sentiment_scores
 from marketmood.operators import charts, records, windows
 from marketmood.schemas import BAR_AGGREGATE_TOPIC, POST_AGGREGATE_TOPIC, SENTIMENT_TOPIC
 from marketmood.session import work_dir
-from marketmood.sources.tables import read_table, stream_table
+from marketmood.sources.tables import read_table, stream_folder, stream_table
 from marketmood.streaming.logs import (
     last_row_per_key,
     read_log,
@@ -46,6 +46,11 @@ SCORED_POST_SCHEMA = T.StructType([
     T.StructField("sentiment_polarity", T.DoubleType()),
     T.StructField("sentiment_subjectivity", T.DoubleType()),
 ])
+_SCORED_TOPIC_SCHEMA = T.StructType([
+    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+    T.StructField("key", T.StringType()), T.StructField("value", T.StringType()),
+    T.StructField("topic", T.StringType()),
+])
 
 
 def _start(df: DataFrame, checkpoint: str, trigger: dict | None, mode: str = "append", name: str | None = None):
@@ -68,7 +73,7 @@ def scored_post_values(posts: DataFrame) -> DataFrame:
 
 
 def enrich_post_stream(
-    messages: DataFrame, lexicon: list, topic_path: str, rejects_path: str, checkpoint: str,
+    messages: DataFrame, lexicon: DataFrame, topic_path: str, rejects_path: str, checkpoint: str,
     trigger: dict | None = None, servers: str | None = None,
 ) -> StreamingQuery:
     """The deployed job: post envelopes in, scored posts out as JSON, rejects quarantined.
@@ -103,12 +108,7 @@ def enrich_post_stream(
 
 def read_scored_topic(spark: SparkSession, path: str, tagged: bool = False) -> DataFrame:
     """Scored posts read back from a sentiment file topic (optionally with partition and offset)."""
-    schema = T.StructType([
-        T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
-        T.StructField("key", T.StringType()), T.StructField("value", T.StringType()),
-        T.StructField("topic", T.StringType()),
-    ])
-    log = read_log(spark, path, schema)
+    log = read_log(spark, path, _SCORED_TOPIC_SCHEMA)
     cols = [F.col("v")[f.name].alias(f.name) for f in SCORED_POST_SCHEMA.fields]
     tags = ["partition", "offset"] if tagged else []
     return log.select(*tags, F.from_json("value", SCORED_POST_SCHEMA).alias("v")).select(*tags, *cols)
@@ -116,9 +116,14 @@ def read_scored_topic(spark: SparkSession, path: str, tagged: bool = False) -> D
 
 # -- windowed metrics ---------------------------------------------------------
 
-def scored_post_stream(messages: DataFrame, lexicon: list) -> DataFrame:
-    """Decoded and scored posts of a post-topic stream."""
-    return add_sentiment_scores(records.parse_post_envelopes(messages), lexicon)
+def scored_post_stream(spark: SparkSession, topic_path: str) -> DataFrame:
+    """Posts already scored by the enrichment job, as a stream over its file topic.
+
+    The topic may still be empty when the stream starts.
+    """
+    value = F.from_json("value", SCORED_POST_SCHEMA)
+    return stream_folder(spark, f"{topic_path}/*", _SCORED_TOPIC_SCHEMA).select(value.alias("v")).select("v.*") \
+        .withColumn("ts", F.timestamp_seconds("timestamp"))
 
 
 def post_window_stream(scored: DataFrame, width: str = "5 minutes", delay: str = DELAY) -> DataFrame:
@@ -151,29 +156,31 @@ def sentiment_price_join_stream(scored: DataFrame, bars: DataFrame, width: str =
 
 
 def window_metrics(
-    post_messages: DataFrame, bar_messages: DataFrame, lexicon: list, base: str,
+    post_messages: DataFrame, bar_messages: DataFrame, lexicon: DataFrame, base: str,
     trigger: dict | None = None,
 ) -> list[StreamingQuery]:
-    """The metrics job: scored posts, post windows and price windows as three concurrent queries.
+    """The metrics job: scored posts, post windows and price windows as three queries.
 
-    Each query has its own checkpoint below ``base``; window outputs are
-    update logs of JSON rows per topic.  Use ``logs.await_any_failure`` (or
-    ``run_available``) so that a failing query stops the others.
+    The post windows read the scored topic that the first query writes.  A run
+    that only drains its input starts them when that topic is complete.  Each
+    query has its own checkpoint below ``base``; window outputs are update logs
+    of JSON rows per topic.  Wait with ``logs.run_available``: a failing query
+    stops the others.
     """
-    scored = scored_post_stream(post_messages, lexicon)
-    bars = records.parse_bar_envelopes(bar_messages)
-    sentiment_rows = records.encode_json(scored_post_values(scored).drop("partition", "offset")) \
-        .withColumn("topic", F.lit(SENTIMENT_TOPIC))
-    post_windows = records.encode_json(post_window_stream(scored)).withColumn("topic", F.lit(POST_AGGREGATE_TOPIC))
-    price_windows = records.encode_json(price_window_stream(bars)).withColumn("topic", F.lit(BAR_AGGREGATE_TOPIC))
-    return [
-        _start(sentiment_rows, f"{base}/checkpoints/sentiment", trigger)
-        .format("parquet").option("path", f"{base}/topics/{SENTIMENT_TOPIC}").start(),
-        _start(post_windows, f"{base}/checkpoints/post_windows", trigger, "update")
-        .foreachBatch(update_log_writer(f"{base}/topics/{POST_AGGREGATE_TOPIC}")).start(),
-        _start(price_windows, f"{base}/checkpoints/price_windows", trigger, "update")
-        .foreachBatch(update_log_writer(f"{base}/topics/{BAR_AGGREGATE_TOPIC}")).start(),
+    def start_windows(rows: DataFrame, topic: str, name: str) -> StreamingQuery:
+        values = records.encode_json(rows).withColumn("topic", F.lit(topic))
+        return _start(values, f"{base}/checkpoints/{name}", trigger, "update") \
+            .foreachBatch(update_log_writer(f"{base}/topics/{topic}")).start()
+
+    scored_path = f"{base}/topics/{SENTIMENT_TOPIC}"
+    sources = [
+        enrich_post_stream(post_messages, lexicon, scored_path, f"{base}/rejects", f"{base}/checkpoints/sentiment", trigger),
+        start_windows(price_window_stream(records.parse_bar_envelopes(bar_messages)), BAR_AGGREGATE_TOPIC, "price_windows"),
     ]
+    if "availableNow" in (trigger or {}):
+        run_available(sources)
+    scored = scored_post_stream(post_messages.sparkSession, scored_path)
+    return [*sources, start_windows(post_window_stream(scored), POST_AGGREGATE_TOPIC, "post_windows")]
 
 
 def read_window_topic(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
@@ -329,14 +336,18 @@ def read_kept_table(spark: SparkSession, base: str) -> DataFrame:
 # -- archives -------------------------------------------------------------------
 
 def archive_stream(rows: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
-                   trigger: dict | None = None) -> StreamingQuery:
+                   trigger: dict | None = None, files_per_date: int = 4) -> StreamingQuery:
     """Continuously appends rows to a folder partitioned by ``date`` (the UTC day of ``ts``).
 
+    Rows are grouped by date first, so a batch adds at most ``files_per_date``
+    files to a date; raise it when one day's rows are too many for four tasks.
+
     The file sink commits each batch's files in its metadata log, so a
     restart neither loses nor rewrites committed files.
     """
     dated = rows.withColumn("date", F.to_date("ts"))
-    return _start(dated, checkpoint, trigger).format(fmt).partitionBy("date").option("path", path).start()
+    grouped = dated.repartition("date", F.pmod(F.hash("offset"), F.lit(files_per_date)))
+    return _start(grouped, checkpoint, trigger).format(fmt).partitionBy("date").option("path", path).start()
 
 
 # -- query helpers: replay stored tables as streams -------------------------------
@@ -348,25 +359,24 @@ _REJECT_SCHEMA = T.StructType([
 ])
 
 
-def _lexicon(spark: SparkSession, base_dir: str) -> list:
-    return lexicon_rows(read_table(spark, base_dir, "lexicon_terms", spread=False))
+def _enriched(spark: SparkSession, base_dir: str, base: str) -> None:
+    """Runs the enrichment stream over the whole post topic, into ``topic`` and ``rejects`` below ``base``."""
+    lexicon = read_table(spark, base_dir, "lexicon_terms", spread=False)
+    run_available([enrich_post_stream(stream_table(spark, base_dir, "post_messages"), lexicon, f"{base}/topic",
+                                      f"{base}/rejects", f"{base}/enrichment", _DRAIN)])
 
 
 def enrich_post_stream_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scored posts published by the enrichment stream over the whole post topic."""
     base = work_dir(spark, "enrich_post_stream")
-    q = enrich_post_stream(stream_table(spark, base_dir, "post_messages"), _lexicon(spark, base_dir),
-                           f"{base}/topic", f"{base}/rejects", f"{base}/checkpoint", _DRAIN)
-    run_available([q])
+    _enriched(spark, base_dir, base)
     return read_scored_topic(spark, f"{base}/topic")
 
 
 def post_rejects_stream_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """The quarantine of the enrichment stream over the whole post topic: records it can't decode, with a reason."""
     base = work_dir(spark, "post_rejects_stream")
-    q = enrich_post_stream(stream_table(spark, base_dir, "post_messages"), _lexicon(spark, base_dir),
-                           f"{base}/topic", f"{base}/rejects", f"{base}/checkpoint", _DRAIN)
-    run_available([q])
+    _enriched(spark, base_dir, base)
     return read_log(spark, f"{base}/rejects", _REJECT_SCHEMA).select(*_REJECT_SCHEMA.fieldNames())
 
 
@@ -382,7 +392,8 @@ def stream_running_mean_by_key_query(spark: SparkSession, base_dir: str) -> Data
 def stream_tumbling_sentiment_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Closed five-minute post windows emitted by an append-mode stream."""
     base = work_dir(spark, "stream_tumbling_sentiment")
-    scored = scored_post_stream(stream_table(spark, base_dir, "post_messages"), _lexicon(spark, base_dir))
+    _enriched(spark, base_dir, base)
+    scored = scored_post_stream(spark, f"{base}/topic")
     q = _start(post_window_stream(scored), f"{base}/checkpoint", _DRAIN) \
         .format("parquet").option("path", f"{base}/out").start()
     run_available([q])
@@ -402,7 +413,8 @@ def stream_tumbling_price_query(spark: SparkSession, base_dir: str) -> DataFrame
 def stream_sentiment_price_join_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five-minute sentiment and price windows joined as they close, from two streams."""
     base = work_dir(spark, "stream_sentiment_price_join")
-    scored = scored_post_stream(stream_table(spark, base_dir, "post_messages"), _lexicon(spark, base_dir))
+    _enriched(spark, base_dir, base)
+    scored = scored_post_stream(spark, f"{base}/topic")
     bars = records.parse_bar_envelopes(stream_table(spark, base_dir, "bar_messages"))
     q = _start(sentiment_price_join_stream(scored, bars), f"{base}/checkpoint", _DRAIN) \
         .format("parquet").option("path", f"{base}/out").start()
@@ -477,7 +489,8 @@ def window_metrics_stream_query(spark: SparkSession, base_dir: str) -> DataFrame
     """The three-query metrics job; returns the post-window topic's current rows."""
     base = work_dir(spark, "window_metrics_stream")
     qs = window_metrics(stream_table(spark, base_dir, "post_messages"),
-                        stream_table(spark, base_dir, "bar_messages"), _lexicon(spark, base_dir), base, _DRAIN)
+                        stream_table(spark, base_dir, "bar_messages"),
+                        read_table(spark, base_dir, "lexicon_terms", spread=False), base, _DRAIN)
     run_available(qs)
     schema = T.StructType(list(_ENGAGEMENT_SCHEMA.fields) + [T.StructField("sentiment", T.DoubleType())])
     return read_window_topic(spark, f"{base}/topics/{POST_AGGREGATE_TOPIC}", schema, ["window_start"]) \

@@ -51,28 +51,19 @@ def last_row_per_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def run_available(queries: Sequence[StreamingQuery]) -> None:
-    """Waits until every query has drained its input; a failure of any stops all and is raised."""
+    """Waits until every query has ended; as soon as any fails, the others are stopped and its error is raised."""
     try:
-        for q in queries:
-            q.awaitTermination()
-            if q.exception() is not None:
-                raise q.exception()
+        while running := [q for q in queries if q.isActive]:
+            running[0].awaitTermination(1)
+            _raise_failure(queries)
+        _raise_failure(queries)
     finally:
         for q in queries:
             if q.isActive:
                 q.stop()
 
 
-def await_any_failure(spark: SparkSession, queries: Sequence[StreamingQuery]) -> None:
-    """Blocks while the queries run; when any one terminates with an error, stops the rest and raises."""
-    try:
-        while any(q.isActive for q in queries):
-            spark.streams.awaitAnyTermination()
-            for q in queries:
-                if not q.isActive and q.exception() is not None:
-                    raise q.exception()
-            spark.streams.resetTerminated()
-    finally:
-        for q in queries:
-            if q.isActive:
-                q.stop()
+def _raise_failure(queries: Sequence[StreamingQuery]) -> None:
+    for q in queries:
+        if q.exception() is not None:
+            raise q.exception()

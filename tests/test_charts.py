@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 import brute
 from compare import diff
-from marketmood.functions.sentiment import lexicon_rows
 from marketmood.operators import records
 from marketmood.plans import charts as chart_jobs
 from marketmood.plans import history, inputs, topics
@@ -87,7 +86,7 @@ def test_price_development(spark, request, which):
 @pytest.mark.parametrize("which", ["medium", "odd"])
 def test_hourly_sentiment_price(spark, request, which):
     base = request.getfixturevalue(which)
-    lex = {r["word"]: r.asDict() for r in lexicon_rows(inputs.lexicon(spark, base))}
+    lex = {r["word"]: r.asDict() for r in inputs.lexicon(spark, base).collect()}
     posts = collections.defaultdict(list)
     for m in message_rows(spark, base, "post"):
         env, body = brute.envelope_body(text(m["value"]))

@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from marketmood.functions.sentiment import add_sentiment_scores, lexicon_rows, sentiment_label
+from marketmood.functions.sentiment import add_sentiment_scores, sentiment_label
 
 # A small lexicon for the examples: (word, kind, polarity, subjectivity, factor).
 LEXICON = [
@@ -28,16 +28,32 @@ def lexicon_df(spark):
 
 
 def test_examples(spark):
-    rows = lexicon_rows(lexicon_df(spark))
     texts = spark.createDataFrame([(i, t) for i, (t, *_rest) in enumerate(CASES)], "i int, text string")
-    scored = add_sentiment_scores(texts, rows).withColumn("label", sentiment_label(F.col("sentiment_polarity")))
+    scored = add_sentiment_scores(texts, lexicon_df(spark)).withColumn("label", sentiment_label(F.col("sentiment_polarity")))
     got = {r.i: (r.sentiment_polarity, r.sentiment_subjectivity, r.label) for r in scored.collect()}
     assert got == {i: tuple(c[1:]) for i, c in enumerate(CASES)}
 
 
-def test_lexicon_size_is_checked(spark):
-    with pytest.raises(ValueError):
-        lexicon_rows(lexicon_df(spark), limit=3)
+def test_scores_do_not_depend_on_the_lexicon_size(spark):
+    more = spark.range(20_000).selectExpr(
+        "concat('zz', translate(cast(id as string), '0123456789', 'abcdefghij')) as word", "'term' as kind",
+        "1.0D as polarity", "1.0D as subjectivity", "cast(null as double) as factor")
+    texts = spark.createDataFrame([(i, t) for i, (t, *_rest) in enumerate(CASES * 2)], "i int, text string")
+    few, many = (sorted(add_sentiment_scores(texts, lex).collect())
+                 for lex in (lexicon_df(spark), lexicon_df(spark).union(more)))
+    assert few == many
+    assert [(r.sentiment_polarity, r.sentiment_subjectivity) for r in few] == [c[1:3] for c in CASES * 2]
+
+
+def test_custom_scorer_fills_columns(spark, odd):
+    from marketmood.plans.topics import custom_sentiment
+
+    rows = custom_sentiment(spark, odd).collect()
+    assert rows
+    for r in rows:
+        t = r["text"]
+        assert r["exclamations"] == (None if t is None else t.count("!"))
+        assert r["shouted_words"] == (None if t is None else len(re.findall(r"\b[A-Z]{3,}\b", t)))
 
 
 def python_score(text, lex):
@@ -67,9 +83,9 @@ def test_matches_python_scorer(spark, request, which):
     from marketmood.plans import inputs
 
     base = request.getfixturevalue(which)
-    rows = lexicon_rows(inputs.lexicon(spark, base))
-    lex = {r["word"]: r.asDict() for r in rows}
-    scored = add_sentiment_scores(inputs.decoded_posts(spark, base), rows) \
+    lexicon = inputs.lexicon(spark, base)
+    lex = {r["word"]: r.asDict() for r in lexicon.collect()}
+    scored = add_sentiment_scores(inputs.decoded_posts(spark, base), lexicon) \
         .select("text", "sentiment_polarity", "sentiment_subjectivity").collect()
     assert scored
     for r in scored:
@@ -79,23 +95,3 @@ def test_matches_python_scorer(spark, request, which):
         else:
             assert r["sentiment_polarity"] == pytest.approx(p, abs=1e-12)
             assert r["sentiment_subjectivity"] == pytest.approx(s, abs=1e-12)
-
-
-@pytest.mark.parametrize("which", ["medium", "odd"])
-def test_joined_scorer_agrees_with_inline(spark, request, which):
-    from marketmood.functions.sentiment import sentiment_scores_joined
-    from marketmood.plans import inputs
-
-    base = request.getfixturevalue(which)
-    lex = inputs.lexicon(spark, base)
-    posts = inputs.decoded_posts(spark, base).select("partition", "offset", "text")
-    inline = {(r.partition, r.offset): (r.sentiment_polarity, r.sentiment_subjectivity)
-              for r in add_sentiment_scores(posts, lexicon_rows(lex)).collect()}
-    joined = {(r.partition, r.offset): (r.sentiment_polarity, r.sentiment_subjectivity)
-              for r in sentiment_scores_joined(posts, lex, ["partition", "offset"]).collect()}
-    assert inline.keys() == joined.keys()
-    for k, (p, s) in inline.items():
-        jp, js = joined[k]
-        assert (p is None) == (jp is None)
-        if p is not None:
-            assert jp == pytest.approx(p, abs=1e-12) and js == pytest.approx(s, abs=1e-12)

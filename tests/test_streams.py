@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import diff
-from marketmood.functions.sentiment import add_sentiment_scores, lexicon_rows
+from marketmood.functions.sentiment import add_sentiment_scores
 from marketmood.operators import charts, records, windows
 from marketmood.plans import charts as chart_jobs
 from marketmood.plans import inputs
@@ -40,7 +40,12 @@ def test_late_row_in_each_mode(spark):
     t0 = int(dt.datetime(2019, 3, 1, tzinfo=dt.timezone.utc).timestamp())
     frames = [spark.createDataFrame([(f"{i};u{i};{t0 + h * 3600};1;t",)], "value string") for i, h in enumerate(hours)]
     write_files(spark, frames, f"{base}/src")
-    got = {r["mode"]: r for r in late_rows_report(spark, f"{base}/src/*", base=f"{base}/run").collect()}
+    kept = "spark.sql.streaming.numRecentProgressUpdates"
+    spark.conf.set(kept, 1)  # the report must not rest on the few updates that a query keeps
+    try:
+        got = {r["mode"]: r for r in late_rows_report(spark, f"{base}/src/*", base=f"{base}/run").collect()}
+    finally:
+        spark.conf.unset(kept)
     assert (got["complete"]["dropped_rows"], got["complete"]["windows"], got["complete"]["counted_lines"]) == (0, 3, 4)
     assert (got["update"]["dropped_rows"], got["update"]["windows"], got["update"]["counted_lines"]) == (1, 3, 3)
     assert (got["append"]["dropped_rows"], got["append"]["windows"], got["append"]["counted_lines"]) == (1, 1, 1)
@@ -50,7 +55,7 @@ def test_late_row_in_each_mode(spark):
 def test_enrichment_resumes_after_a_restart(spark, small):
     base = tempfile.mkdtemp(prefix="restart-")
     msgs = inputs.post_messages(spark, small)
-    lex = lexicon_rows(inputs.lexicon(spark, small))
+    lex = inputs.lexicon(spark, small)
     parts = [msgs.where(F.col("offset") % 3 == k) for k in range(3)]
     # First stretch: two files; second stretch: one more file, same checkpoint.
     write_files(spark, parts[:2], f"{base}/src")
@@ -66,6 +71,20 @@ def test_enrichment_resumes_after_a_restart(spark, small):
     same_rows(out, batch)
 
 
+def test_a_failing_query_stops_the_others(spark):
+    base = tempfile.mkdtemp(prefix="failing-")
+    rates = spark.readStream.format("rate").load()
+
+    def fail(batch, batch_id):
+        raise ValueError("made to fail")
+
+    steady = rates.writeStream.option("checkpointLocation", f"{base}/a").format("noop").start()
+    failing = rates.writeStream.option("checkpointLocation", f"{base}/b").foreachBatch(fail).start()
+    with pytest.raises(Exception, match="made to fail"):
+        run_available([steady, failing])
+    assert not steady.isActive
+
+
 def test_update_stream_equals_batch(spark, small):
     same_rows(jobs.stream_engagement_update_query(spark, small), chart_jobs.tumbling_engagement(spark, small))
     same_rows(jobs.delimited_window_stream_query(spark, small), chart_jobs.tumbling_engagement(spark, small))

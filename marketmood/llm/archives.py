@@ -1,10 +1,10 @@
 """Web archives packaged as ZIP files: writing them, and reading records by range without extraction.
 
-An archive holds stored (uncompressed) members: ``archive/data.warc`` with the
-records and ``indexes/index.cdx`` with one JSON line per record, its offset and
-length.  The reader parses the end-of-central-directory record and the central
-directory, with their ZIP64 forms, to find where the members lie; then it reads
-the index and single records by their byte range.  Nothing is unpacked.
+An archive holds stored members: ``archive/data.warc.gz`` with the records, each a
+gzip member of its own, and ``indexes/index.cdx`` with one JSON line per record, its
+offset and length.  The reader parses the end-of-central-directory record and the
+central directory, with their ZIP64 forms, to find where the members lie; then it
+reads the index and single records by their byte range.  No archive is unpacked.
 
 A payload that several pages share is written once, as the response of the page
 with the largest id; the others are revisit records that point to it.
@@ -21,6 +21,7 @@ with equal payload and the same largest id, each is a response.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import json
 import struct
@@ -38,7 +39,7 @@ from marketmood.llm.rows import map_rows
 from marketmood.session import work_dir
 from marketmood.sources.tables import table_path
 
-RECORDS, INDEX = "archive/data.warc", "indexes/index.cdx"
+RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.cdx"
 ARCHIVE_BYTES = 32 << 20
 BLOCK = 1 << 16
 LIMIT_16, LIMIT_32 = 0xFFFF, 0xFFFFFFFF  # values that send a ZIP reader to the ZIP64 fields
@@ -146,7 +147,7 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, archive_by
     def write(rows: Iterator[tuple]) -> Iterator[tuple]:
         records, size = [], 0
         for page_id, url, html, holder in rows:
-            records.append(warc_record(page_id, url, html.encode(), holder))
+            records.append(gzip.compress(warc_record(page_id, url, html.encode(), holder), 6))
             size += len(records[-1])
             if size >= archive_bytes:
                 yield _write_archive(folder, records)
@@ -229,7 +230,7 @@ def _read(rows: Iterator[tuple]) -> Iterator[tuple]:
                 file.close()
             files, path = _open(archive)
             opened, file = archive, files.open_input_file(path)
-        fields, content = parse_record(file.read_at(length, offset))
+        fields, content = parse_record(gzip.decompress(file.read_at(length, offset)))
         number = lambda name: int(fields[name]) if name in fields else None
         digest = fields["warc-payload-digest"].removeprefix("sha1:")
         if fields["warc-type"] == "response" and payload_digest(content) != digest:

@@ -4,8 +4,8 @@ Three patterns find what looks like a secret by its form.  Then every string of
 at least ``WINDOW`` characters from the alphabets of keys is measured: a window
 slides over it, counts are kept up to date as characters enter and leave, and the
 Shannon entropy of the window is compared with the limit of its character class.
-Strings that match the allow-list (placeholders, published checksums) are left
-alone.
+Numbers have no limit.  Windows that touch a match of the allow-list (placeholders,
+published checksums) are left alone, the rest of such a string is not.
 
 Defined cases: a null text is empty; spans of one kind never overlap; a string of
 high entropy that touches a span found by form is not reported twice.
@@ -32,14 +32,17 @@ KINDS = ("assign", "access", "hex")
 
 WINDOW = 20
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
-# Character class of a whole string, and the least bits per character that make it suspicious.
+# Character class of a string, and the least bits per character that make it suspicious.
 CLASSES = (
     (re.compile(r"[0-9]+"), None),  # numbers are no secrets
     (re.compile(r"[0-9A-Fa-f-]+"), 3.0),
     (re.compile(r"(?=.*[0-9])(?=.*[A-Za-z]).+"), 3.7),
-    (re.compile(r".+"), None),  # letters only: long words
+    (re.compile(r".+"), 3.8),  # letters only: long words stay below
 )
-ALLOWED = re.compile(r"example|sample|placeholder|dummy|changeme|your[_-]|sha(1|256|384|512)[-_=]|(.)\2{7}", re.IGNORECASE)
+CHECKSUMS = "|".join(  # in hex or base64, no longer than the checksum is
+    rf"sha{name}[-_=](?:[0-9a-f]{{{2 * size}}}|[a-z0-9+/_-]{{1,{-(-4 * size // 3)}}}={{0,2}})"
+    for name, size in ((1, 20), (256, 32), (384, 48), (512, 64)))
+ALLOWED = re.compile(rf"example|sample|placeholder|dummy|changeme|your[_-]|{CHECKSUMS}|(.)\1{{7,}}", re.IGNORECASE)
 
 
 def patterned(text: str) -> list[Span]:
@@ -70,14 +73,25 @@ def highest_entropy(string: str, window: int = WINDOW) -> float:
     return log2(window) - least / window
 
 
+def _not_allowed(string: str) -> Iterator[str]:
+    """The parts of ``string`` between matches of the allow-list that fill a window."""
+    start = 0
+    for m in ALLOWED.finditer(string):
+        if m.start() - start >= WINDOW:
+            yield string[start:m.start()]
+        start = m.end()
+    if len(string) - start >= WINDOW:
+        yield string[start:]
+
+
+def _suspicious(part: str) -> bool:
+    limit = next(bits for form, bits in CLASSES if form.fullmatch(part))
+    return limit is not None and highest_entropy(part) >= limit
+
+
 def random_looking(text: str) -> list[Span]:
-    """Strings whose entropy reaches the limit of their class and that the allow-list does not name."""
-    found = []
-    for m in CANDIDATE.finditer(text):
-        limit = next(bits for form, bits in CLASSES if form.fullmatch(m[0]))
-        if limit and highest_entropy(m[0]) >= limit and not ALLOWED.search(m[0]):
-            found.append(("entropy", *m.span()))
-    return found
+    """Strings with a window that the allow-list does not touch and whose entropy reaches the limit of its class."""
+    return [("entropy", *m.span()) for m in CANDIDATE.finditer(text) if any(map(_suspicious, _not_allowed(m[0])))]
 
 
 def _scan(rows: Iterator[tuple]) -> Iterator[tuple]:

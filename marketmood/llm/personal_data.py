@@ -2,8 +2,8 @@
 
 Patterns find what is written in the usual form.  A character tagger then looks for
 the same kinds in other forms (a phone number without its plus, a spaced address).
-It is trained on windows around pattern matches of a bounded sample of texts, some of
-them rewritten into such forms.
+It is trained on windows from a bounded sample of texts, half of them with pattern
+matches however rare those are, some of them rewritten into such forms.
 
 Texts are cut into overlapping windows.  A window without a digit and without an @
 cannot hold any of the kinds and is not tagged.  Where windows overlap, their label
@@ -11,7 +11,7 @@ scores are added, weighted towards the middle of a window, and each connected st
 is decoded as one sequence; so a span across windows comes out whole.
 
 Defined cases: null texts are empty; pattern spans always stay, and the tagger only
-adds spans that touch none of them; if the sample has no pattern match, there is
+adds spans that touch none of them; if no text has a pattern match, there is
 nothing to learn and the patterns stand alone.
 """
 
@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmood.llm import tagger
+from marketmood.llm.joins import written
 from marketmood.llm.rows import map_rows
 from marketmood.llm.spans import Span, digest, joined, without_overlaps
 from marketmood.sources.tables import table_path
@@ -126,9 +127,13 @@ def _arrays(windows: list[tuple[str, list[Span]]]) -> tuple[np.ndarray, np.ndarr
 
 
 def fit(docs: DataFrame, max_docs: int = SAMPLE_DOCS, max_windows: int = SAMPLE_WINDOWS) -> tagger.Parameters | None:
-    """Trains on at most ``max_windows`` windows of at most ``max_docs`` texts, taken by a hash of their id."""
-    telling = docs.select("doc_id").where(F.col("doc_id").isNotNull()).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
-    texts = docs.select("doc_id", "text").join(F.broadcast(telling), "doc_id").where(F.col("text").rlike("[0-9@]")) \
+    """Trains on at most ``max_windows`` windows of at most ``max_docs`` texts, half with and half without a match, by a hash of their id."""
+    known = docs.select("doc_id", "text").where("doc_id is not null").where(F.col("text").rlike("[0-9@]"))
+    marked = written(map_rows(known, lambda rows: ((key, bool(patterned(text))) for key, text in rows), "key long, matched boolean"))
+    with_match, without = (marked.where(F.col("matched") == m).select(F.col("key").alias("doc_id"))
+                           .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs // 2) for m in (True, False))
+    telling = with_match.union(without).distinct()
+    texts = known.join(F.broadcast(telling), "doc_id") \
         .select(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 31)).alias("key"), "text")
     rows = map_rows(texts, _examples, "key long, text string, spans string").orderBy("key", "text").limit(max_windows).collect()
     windows = [(r.text, [(k, int(s), int(e)) for k, s, e in (x.split(":") for x in r.spans.split(",") if x)]) for r in rows]

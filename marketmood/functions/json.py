@@ -4,12 +4,16 @@ Two parsers are used on purpose:
 
 * The lenient one (``lenient_object``) reads single-quoted strings, ``\\'``
   escapes and bare ``NaN``, as the producers wrote them.  It parses an object
-  into ``map<string,string>``: each top-level field keeps its text (a string
-  value as is, any other value as its JSON text), so key presence and every
-  field's text come out of one parse, and a value that is not a JSON object
-  gives null.
+  into a map from field name to value, so key presence, every field's text and
+  its JSON type come out of one parse, and a value that is not a JSON object
+  gives null.  The ``json_*`` functions read such values.
 * The strict one (``strict_*``) is the variant parser, which accepts standard
   JSON only, as a serving store's ingestion does.
+
+Spark's parsers stop after the first value they find and ignore what follows.
+Both therefore read the text as the first element of an array whose second and
+last one is a hash of it: where text behind the value ends the array early, adds
+to it or breaks it, the hash is not found in its place.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketmood.functions.parsing import INTEGER_TEXT
+from marketmood.functions.parsing import INTEGER_TEXT, decimal_text_to_double, integer_text_to_long
 
 LENIENT_JSON_OPTIONS = {
     "allowSingleQuotes": "true",
@@ -27,7 +31,7 @@ LENIENT_JSON_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
-TEXT_MAP = T.MapType(T.StringType(), T.StringType())
+FIELDS = T.MapType(T.StringType(), T.VariantType())
 
 
 def utf8_text(c: Column | str) -> Column:
@@ -36,18 +40,41 @@ def utf8_text(c: Column | str) -> Column:
     return F.make_valid_utf8(c.cast("string"))
 
 
+def _seal(text: Column) -> Column:
+    return F.hex(F.xxhash64(text))
+
+
 def lenient_object(text: Column) -> Column:
-    """A text that is one JSON object, as ``map<string,string>`` of its top-level fields, else null.
+    """A text that is one JSON object, as a map of its top-level fields, else null."""
+    array = F.concat(F.lit("["), text, F.lit(', {"seal": "'), _seal(text), F.lit('"}]'))
+    found = F.from_json(array, T.ArrayType(FIELDS), LENIENT_JSON_OPTIONS)
+    sealed = json_text(F.get(found, 1)["seal"]) == _seal(text)
+    return F.when((F.size(found) == 2) & sealed, F.get(found, 0))
 
-    The parser stops after the first value it finds.  Read as the only element of
-    an array, text behind the object makes the array unreadable or longer.
-    """
-    found = F.from_json(_as_array(text), T.ArrayType(TEXT_MAP), LENIENT_JSON_OPTIONS)
-    return F.when(F.size(found) == 1, F.get(found, 0))
+
+def json_text(v: Column) -> Column:
+    """A string as it is, any other value as its JSON text; JSON null gives null."""
+    return F.try_variant_get(v, "$", "string")
+
+
+def json_string(v: Column) -> Column:
+    """A JSON string; other types give null."""
+    return F.when(F.schema_of_variant(v) == "STRING", json_text(v))
+
+
+def json_integer(v: Column) -> Column:
+    """A JSON integer of 64 bits; quoted numbers and fractions, ``12.0`` too, give null."""
+    return F.when(F.schema_of_variant(v) == "BIGINT", F.try_variant_get(v, "$", "bigint"))
+
+
+def json_integer_or_digits(v: Column) -> Column:
+    """A JSON integer, or a string of digits, as an exact bigint."""
+    return F.when(F.schema_of_variant(v).isin("BIGINT", "STRING"), integer_text_to_long(json_text(v)))
 
 
-def _as_array(text: Column) -> Column:
-    return F.concat(F.lit("["), text, F.lit("]"))
+def json_number(v: Column) -> Column:
+    """A JSON number as double; strings, which stand in quotes in JSON text, and NaN give null."""
+    return decimal_text_to_double(F.to_json(v))
 
 
 def has_field(obj: Column, name: str) -> Column:
@@ -57,8 +84,8 @@ def has_field(obj: Column, name: str) -> Column:
 
 def strict_parse(text: Column) -> Column:
     """Standard JSON as a variant, null when unreadable (no single quotes, no NaN)."""
-    found = F.try_parse_json(_as_array(text))
-    return F.when(F.try_variant_get(found, "$[1]", "variant").isNull(), F.try_variant_get(found, "$[0]", "variant"))
+    found = F.try_parse_json(F.concat(F.lit("["), text, F.lit(', "'), _seal(text), F.lit('"]')))
+    return F.when(F.try_variant_get(found, "$[1]", "string") == _seal(text), F.try_variant_get(found, "$[0]", "variant"))
 
 
 def variant_kind(v: Column, path: str) -> Column:

@@ -40,7 +40,11 @@ def decimal_text_to_long(c: Column | str) -> Column:
     path keeps 19-digit ids exact, which a double cannot.
     """
     c = _col(c)
-    return F.when(c.rlike(DECIMAL_TEXT), c.try_cast("decimal(38,18)").try_cast("bigint"))
+    whole = F.regexp_extract(c, r"^[+-]?[0-9]*", 0)  # cut off as text: a cast would round long fractions
+    without_exponent = F.when(whole.rlike("[0-9]"), whole.try_cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+    return F.when(c.rlike(r"^[0-9]{1,18}\z"), c.try_cast("bigint")) \
+        .when(c.rlike("[eE]") & c.rlike(DECIMAL_TEXT), c.try_cast("decimal(38,18)").try_cast("bigint")) \
+        .when(c.rlike(DECIMAL_TEXT), without_exponent)
 
 
 def decimal_text_to_double(c: Column | str) -> Column:

@@ -14,8 +14,8 @@ Computational Linguistics 37(2), 2011), with these rules:
    scores are the means over all hits.  No hit scores (0, 0); null text
    scores (null, null).
 
-A lexicon value that is missing counts as 0 (the token is still a hit), and a
-modifier without a factor changes nothing.
+A lexicon value that is missing counts as 0 (the token is still a hit); an
+intensifier without a factor changes nothing, a negator without one counts as -0.5.
 
 Of several lexicon rows for one word, the least by kind, polarity, subjectivity
 and factor counts.  The lexicon is joined to the texts' tokens, whatever its
@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TOKEN_PATTERN = "[a-z']+"
+NEGATION = -0.5
 
 
 def tokens(text: Column) -> Column:
@@ -65,7 +66,7 @@ def _hits(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     intensified = F.coalesce(F.col("m1.kind") == "intensifier", F.lit(False))
     stronger = F.when(intensified, F.coalesce("m1.factor", one)).otherwise(one)
     before = F.when(intensified, F.col("m2")).otherwise(F.col("m1"))
-    turned = F.when(before["kind"] == "negator", F.coalesce(before["factor"], one)).otherwise(one)
+    turned = F.when(before["kind"] == "negator", F.coalesce(before["factor"], F.lit(NEGATION))).otherwise(one)
     hit = F.struct(
         "i",
         _clamp(F.coalesce("e.polarity", zero) * stronger * turned, -1.0, 1.0).alias("polarity"),

@@ -15,11 +15,18 @@ Records that decode as neither shape are reported by ``reject_bad_messages``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmood.functions.json import (
     has_field,
+    json_integer,
+    json_integer_or_digits,
+    json_number,
+    json_string,
+    json_text,
     lenient_object,
     strict_integer,
     strict_integer_or_digits,
@@ -34,8 +41,8 @@ from marketmood.operators.filtering import keep_where
 from marketmood.functions.parsing import (
     decimal_text_to_double,
     decimal_text_to_timestamp,
+    epoch_seconds_to_timestamp,
     integer_text_to_long,
-    integer_text_to_timestamp,
     parse_time_text,
 )
 from marketmood.schemas import BAR_TOPIC, BAR_VALUES, FLAT_BAR_TOPIC
@@ -75,7 +82,7 @@ def with_envelope(messages: DataFrame) -> DataFrame:
     """Adds the value text, its top-level fields and the payload's fields (internal columns)."""
     text = utf8_text("value")
     df = messages.withColumn(_TEXT, text).withColumn(_ENV, lenient_object(F.col(_TEXT)))
-    return df.withColumn(_BODY, lenient_object(F.col(_ENV)["payload"]))
+    return df.withColumn(_BODY, lenient_object(json_string(F.col(_ENV)["payload"])))
 
 
 def _is_envelope() -> Column:
@@ -83,28 +90,30 @@ def _is_envelope() -> Column:
 
 
 def _created_at(env: Column) -> Column:
-    return decimal_text_to_double(env["created_at"])
+    return decimal_text_to_double(json_text(env["created_at"]))
 
 
 def _schema_version(env: Column) -> Column:
-    return F.when(has_field(env, "schema_version"), integer_text_to_long(env["schema_version"]).try_cast("int")) \
+    return F.when(has_field(env, "schema_version"), json_integer(env["schema_version"]).try_cast("int")) \
         .otherwise(F.lit(1))
 
 
-def _post_columns(obj: Column, ts: Column) -> list[Column]:
+def _post_columns(obj: Column, ts: Column, counter: Callable[[Column], Column]) -> list[Column]:
     return [
-        integer_text_to_long(obj["id"]).alias("id"),
-        obj["user"].alias("author"),
-        obj["fullname"].alias("fullname"),
-        obj["url"].alias("url"),
+        json_integer_or_digits(obj["id"]).alias("id"),
+        json_text(obj["user"]).alias("author"),
+        json_text(obj["fullname"]).alias("fullname"),
+        json_text(obj["url"]).alias("url"),
         ts.alias("ts"),
-        integer_text_to_long(obj["replies"]).alias("replies"),
-        integer_text_to_long(obj["likes"]).alias("likes"),
-        integer_text_to_long(obj["retweets"]).alias("retweets"),
-        obj["text"].alias("text"),
+        *[counter(obj[c]).alias(c) for c in ("replies", "likes", "retweets")],
+        json_text(obj["text"]).alias("text"),
     ]
 
 
+def _epoch(v: Column) -> Column:
+    return epoch_seconds_to_timestamp(json_integer(v))
+
+
 def parse_post_envelopes(messages: DataFrame, topic: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Post envelopes to typed posts, one row per decoded record.
 
@@ -122,7 +131,7 @@ def posts_from_envelopes(enveloped: DataFrame, keep: tuple[str, ...] = ()) -> Da
     body, env = F.col(_BODY), F.col(_ENV)
     return keep_where(enveloped, _is_envelope(), [
         *keep, "partition", "offset",
-        *_post_columns(body, integer_text_to_timestamp(body["timestamp"])),
+        *_post_columns(body, _epoch(body["timestamp"]), json_integer),
         _created_at(env).alias("created_at"),
         _schema_version(env).alias("schema_version"),
     ])
@@ -142,8 +151,8 @@ def parse_bar_envelopes(messages: DataFrame, topic: str | None = BAR_TOPIC, keep
     body, env = F.col(_BODY), F.col(_ENV)
     return keep_where(df, _is_envelope(), [
         *keep, "partition", "offset",
-        integer_text_to_timestamp(body["timestamp"]).alias("ts"),
-        *[decimal_text_to_double(body[c]).alias(c) for c in BAR_VALUES],
+        _epoch(body["timestamp"]).alias("ts"),
+        *[json_number(body[c]).alias(c) for c in BAR_VALUES],
         _created_at(env).alias("created_at"),
         _schema_version(env).alias("schema_version"),
     ])
@@ -167,7 +176,7 @@ def parse_flat_posts(messages: DataFrame, topic: str | None = None, keep: tuple[
         has_field(env, "id") | has_field(env, "user") | has_field(env, "timestamp")
     )
     return keep_where(df, is_post, [
-        *keep, "partition", "offset", *_post_columns(env, parse_time_text(env["timestamp"]))
+        *keep, "partition", "offset", *_post_columns(env, parse_time_text(json_text(env["timestamp"])), json_integer_or_digits)
     ])
 
 
@@ -178,8 +187,8 @@ def parse_flat_bars(messages: DataFrame, topic: str | None = FLAT_BAR_TOPIC, kee
     env = F.col(_ENV)
     return keep_where(df, env.isNotNull(), [
         *keep, "partition", "offset",
-        integer_text_to_timestamp(env["Timestamp"]).alias("ts"),
-        *[decimal_text_to_double(env[src]).alias(dst) for src, dst in FLAT_BAR_FIELDS.items()],
+        _epoch(env["Timestamp"]).alias("ts"),
+        *[json_number(env[src]).alias(dst) for src, dst in FLAT_BAR_FIELDS.items()],
     ])
 
 
@@ -215,9 +224,9 @@ def envelope_fields(messages: DataFrame, topic: str | None = None) -> DataFrame:
     env = F.col(_ENV)
     return keep_where(df, env.isNotNull(), [
         "partition", "offset",
-        env["payload"].alias("payload"),
+        json_text(env["payload"]).alias("payload"),
         _created_at(env).alias("created_at"),
-        integer_text_to_long(env["schema_version"]).try_cast("int").alias("schema_version"),
+        json_integer(env["schema_version"]).try_cast("int").alias("schema_version"),
     ])
 
 

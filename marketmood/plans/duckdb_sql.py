@@ -333,7 +333,7 @@ FROM x"""
 # as hits, an intensifier before a hit scaling both values, a negator before
 # the hit (or before its intensifier) scaling polarity, clamped, then averaged.
 _SCORED_POSTS = _DECODED_POSTS + r""",
-lex AS (SELECT map_from_entries(list({'k': word, 'v': {'kind': kind, 'pol': coalesce(polarity, 0.0), 'sub': coalesce(subjectivity, 0.0), 'f': coalesce(factor, 1.0)}})) AS m FROM lexicon_terms WHERE word IS NOT NULL),
+lex AS (SELECT map_from_entries(list({'k': word, 'v': {'kind': kind, 'pol': coalesce(polarity, 0.0), 'sub': coalesce(subjectivity, 0.0), 'f': coalesce(factor, if(kind = 'negator', -0.5, 1.0))}})) AS m FROM lexicon_terms WHERE word IS NOT NULL),
 withlex AS (SELECT posts.*, (SELECT m FROM lex) AS lm FROM posts),
 tok AS (SELECT withlex.*, list_transform(regexp_extract_all(lower(text), '[a-z'']+'), lambda t: lm[t]) AS e FROM withlex),
 hits AS (

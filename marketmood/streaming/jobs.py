@@ -21,6 +21,7 @@ from marketmood.operators import charts, records, windows
 from marketmood.schemas import BAR_AGGREGATE_TOPIC, POST_AGGREGATE_TOPIC, SENTIMENT_TOPIC
 from marketmood.session import work_dir
 from marketmood.sources.tables import read_table, stream_folder, stream_table
+from marketmood.storage import names_in
 from marketmood.streaming.logs import (
     last_row_per_key,
     read_log,
@@ -80,8 +81,8 @@ def enrich_post_stream(
 
     Each micro-batch is parsed once and persisted; decoded posts are scored
     and written to the sentiment topic (tagged with their source partition
-    and offset), undecodable records to the rejects folder.  Output per batch
-    id is replaced on replay, so a retried batch is not written twice.
+    and offset), undecodable records to the rejects folder.  Both are written
+    once per batch id, so a retried batch adds nothing.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         parsed = records.with_envelope(batch).persist()
@@ -157,30 +158,53 @@ def sentiment_price_join_stream(scored: DataFrame, bars: DataFrame, width: str =
 
 def window_metrics(
     post_messages: DataFrame, bar_messages: DataFrame, lexicon: DataFrame, base: str,
-    trigger: dict | None = None,
-) -> list[StreamingQuery]:
-    """The metrics job: scored posts, post windows and price windows as three queries.
-
-    The post windows read the scored topic that the first query writes.  A run
-    that only drains its input starts them when that topic is complete.  Each
-    query has its own checkpoint below ``base``; window outputs are update logs
-    of JSON rows per topic.  Wait with ``logs.run_available``: a failing query
-    stops the others.
+    trigger: dict | None = None, width: str = "5 minutes", mode: str = "update",
+) -> tuple[StreamingQuery, StreamingQuery, StreamingQuery]:
+    """The metrics job: scored posts, price windows and post windows as three concurrent queries.
+
+    The post windows read the scored topic that the first query writes.  Each query has its own
+    checkpoint below ``base`` and publishes JSON rows to a topic there: in ``update`` mode the
+    windows that changed, in ``complete`` mode all windows, so that a record counts however late
+    it comes.  Wait with ``logs.run_available``: a failing query stops the others.
     """
     def start_windows(rows: DataFrame, topic: str, name: str) -> StreamingQuery:
         values = records.encode_json(rows).withColumn("topic", F.lit(topic))
-        return _start(values, f"{base}/checkpoints/{name}", trigger, "update") \
+        return _start(values, f"{base}/checkpoints/{name}", trigger, mode) \
             .foreachBatch(update_log_writer(f"{base}/topics/{topic}")).start()
 
     scored_path = f"{base}/topics/{SENTIMENT_TOPIC}"
-    sources = [
-        enrich_post_stream(post_messages, lexicon, scored_path, f"{base}/rejects", f"{base}/checkpoints/sentiment", trigger),
-        start_windows(price_window_stream(records.parse_bar_envelopes(bar_messages)), BAR_AGGREGATE_TOPIC, "price_windows"),
-    ]
-    if "availableNow" in (trigger or {}):
-        run_available(sources)
+    scoring = enrich_post_stream(post_messages, lexicon, scored_path, f"{base}/rejects", f"{base}/checkpoints/sentiment", trigger)
+    prices = start_windows(price_window_stream(records.parse_bar_envelopes(bar_messages), width), BAR_AGGREGATE_TOPIC,
+                           "price_windows")
     scored = scored_post_stream(post_messages.sparkSession, scored_path)
-    return [*sources, start_windows(post_window_stream(scored), POST_AGGREGATE_TOPIC, "post_windows")]
+    return scoring, prices, start_windows(post_window_stream(scored, width), POST_AGGREGATE_TOPIC, "post_windows")
+
+
+def run_window_metrics(post_messages: DataFrame, bar_messages: DataFrame, lexicon: DataFrame, base: str,
+                       width: str = "5 minutes", mode: str = "update") -> None:
+    """Runs the metrics job over what its topics hold, and ends; raises the error of a query that fails.
+
+    The post windows may end before the last posts are scored, so the job runs a second time,
+    in which only they find anything new.
+    """
+    for _ in range(2):
+        run_available(window_metrics(post_messages, bar_messages, lexicon, base, _DRAIN, width, mode))
+
+
+def published_windows(spark: SparkSession, base: str) -> DataFrame:
+    """Both aggregate topics of a metrics job read back: the last published row of every window.
+
+    Columns: ``topic``, ``window_start``, ``window_end``, ``records``, ``total_likes`` and
+    ``sentiment`` (posts only), ``average_close`` (bars only).
+    """
+    fields = {"window_start": "timestamp", "window_end": "timestamp", "total_tweets": "long", "total_records": "long",
+              "total_likes": "long", "sentiment": "double", "average_close": "double"}
+    schema = T.StructType([T.StructField(name, T._parse_datatype_string(kind)) for name, kind in fields.items()])
+    topics = [read_window_topic(spark, f"{base}/topics/{topic}", schema, ["window_start"]).withColumn("topic", F.lit(topic))
+              for topic in (POST_AGGREGATE_TOPIC, BAR_AGGREGATE_TOPIC)]
+    return topics[0].unionByName(topics[1]).select(
+        "topic", "window_start", "window_end", F.coalesce("total_tweets", "total_records").alias("records"),
+        "total_likes", "sentiment", "average_close")
 
 
 def read_window_topic(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
@@ -310,20 +334,8 @@ def read_post_table(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _previous_version(spark: SparkSession, path: str, batch_id: int) -> str | None:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    if not fs.exists(p):
-        return None
-    done = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            n = int(name.split("=", 1)[1])
-            if n < batch_id:
-                done.append(n)
-    return f"{path}/batch={max(done)}" if done else None
+    done = [int(name.removeprefix("batch=")) for name in names_in(spark, path) if name.startswith("batch=")]
+    return max((f"{path}/batch={n}" for n in done if n < batch_id), key=lambda p: int(p.rpartition("=")[2]), default=None)
 
 
 def read_kept_table(spark: SparkSession, base: str) -> DataFrame:
@@ -488,10 +500,8 @@ def stream_hottest_posts_query(spark: SparkSession, base_dir: str) -> DataFrame:
 def window_metrics_stream_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """The three-query metrics job; returns the post-window topic's current rows."""
     base = work_dir(spark, "window_metrics_stream")
-    qs = window_metrics(stream_table(spark, base_dir, "post_messages"),
-                        stream_table(spark, base_dir, "bar_messages"),
-                        read_table(spark, base_dir, "lexicon_terms", spread=False), base, _DRAIN)
-    run_available(qs)
+    run_window_metrics(stream_table(spark, base_dir, "post_messages"), stream_table(spark, base_dir, "bar_messages"),
+                       read_table(spark, base_dir, "lexicon_terms", spread=False), base)
     schema = T.StructType(list(_ENGAGEMENT_SCHEMA.fields) + [T.StructField("sentiment", T.DoubleType())])
     return read_window_topic(spark, f"{base}/topics/{POST_AGGREGATE_TOPIC}", schema, ["window_start"]) \
         .select("window_start", "window_end", "total_likes", "total_tweets", "sentiment")

@@ -2,8 +2,9 @@
 
 ``foreachBatch`` sinks are at-least-once: after a failure Spark may run a
 batch again with the same id.  Every writer here puts batch ``n`` in its own
-folder ``batch=n`` and overwrites it, so a replayed batch replaces its first
-attempt instead of adding rows.  An *update log* holds, per batch, the rows
+folder ``batch=n``, which appears complete and only once.  A replayed batch
+leaves it alone, so a stream that reads the folder sees every file once, too.
+An *update log* holds, per batch, the rows
 an update-mode query changed; its current state is the last row per key.
 """
 
@@ -17,14 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from marketmood.storage import write_once
 
-def batch_folder(path: str, batch_id: int) -> str:
-    return f"{path.rstrip('/')}/batch={batch_id}"
 
-
-def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Writes one micro-batch's rows to its own folder, replacing an earlier attempt."""
-    df.write.mode("overwrite").format(fmt).save(batch_folder(path, batch_id))
+def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> bool:
+    """Writes one micro-batch's rows to its own folder; False if an earlier attempt has done so."""
+    return write_once(df, f"{path.rstrip('/')}/batch={batch_id}", fmt)
 
 
 def update_log_writer(path: str) -> Callable[[DataFrame, int], None]:

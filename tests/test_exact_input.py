@@ -15,7 +15,7 @@ def _one(spark, value, column):
 
 
 def test_json_text_must_be_one_object(spark):
-    assert _one(spark, "{'a': 'x', 'n': NaN}", js.lenient_object)["a"] == "x"
+    assert _one(spark, "{'a': 'x', 'n': NaN}", lambda t: js.json_text(js.lenient_object(t)["a"])) == "x"
     for text in ('{"a": 1} trailing', '{"a": 1} {"b": 2}', '{"a": 1}, {"b": 2}', "", None, "[]", "3"):
         assert _one(spark, text, js.lenient_object) is None, text
     strict = lambda c: js.strict_integer(js.strict_parse(c), "$.a")

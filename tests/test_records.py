@@ -38,18 +38,36 @@ def test_envelope_round_trip_keeps_large_ids_and_text(spark):
 
 
 def test_counters_must_be_integers_and_bad_ids_keep_the_row(spark):
-    payload = json.dumps({"id": "id:5", "likes": 12.5, "replies": "3", "retweets": 4, "timestamp": "2018-01-01"})
-    row = records.parse_post_envelopes(messages(spark, [envelope(payload)])).first()
-    assert row["id"] is None and row["likes"] is None and row["retweets"] == 4 and row["ts"] is None
+    payloads = [{"id": "id:5", "likes": 12.5, "replies": "3", "retweets": 4, "timestamp": "2018-01-01"},
+                {"id": "5", "likes": 12.0, "replies": True, "retweets": 2**70, "timestamp": "1520157600"}]
+    rows = records.parse_post_envelopes(messages(spark, [envelope(json.dumps(p)) for p in payloads])).orderBy("offset").collect()
+    assert [(r.id, r.likes, r.replies, r.retweets, r.ts) for r in rows] == [(None, None, None, 4, None), (5, None, None, None, None)]
+
+
+def test_quoted_prices_are_no_numbers(spark):
+    payload = json.dumps({"timestamp": 1520157600, "open": "1.5", "close": 2, "high": 1e300, "low": True})
+    row = records.parse_bar_envelopes(messages(spark, [envelope(payload)], "BITCOIN_INGESTION")).first()
+    assert (row.open, row.close, row.high, row.low) == (None, 2.0, 1e300, None)
+    flat = records.parse_flat_bars(messages(spark, ["{'Timestamp': 1520157600, 'Open': '1.5', 'Close': 2.5}"], "BTC_INGESTION")).first()
+    assert (flat.open, flat.close) == (None, 2.5)
+
+
+@pytest.mark.parametrize("behind", ["] junk", " junk", ", {}", "] ", ', {"seal": "0"}]'])
+def test_text_behind_an_object_makes_it_unreadable(spark, behind):
+    good = envelope(json.dumps({"id": 1}))
+    found = messages(spark, [good, good + behind, envelope(json.dumps({"id": 1}) + behind)])
+    assert [r.offset for r in records.parse_post_envelopes(found).collect()] == [0]
+    assert {r.offset: r.reason for r in records.reject_bad_messages(found).collect()} == {1: "not_json", 2: "bad_payload"}
+    assert [r.id for r in records.extract_post_fields(found).orderBy("offset").collect()] == [1, None, None]
 
 
 def test_reject_reasons(spark):
     values = [None, "ping", "[1, 2]", '{"created_at": 1.5}', '{"payload": ""}', '{"payload": null}',
               '{"payload": "{\\"id\\": 1, \\"u"}', envelope(json.dumps({"id": 1})),
-              "{'id': '5', 'user': 'u', 'text': 'it\\'s'}"]
+              "{'id': '5', 'user': 'u', 'text': 'it\\'s'}", '{"payload": {"id": 1}}']
     got = {r["offset"]: r["reason"] for r in records.reject_bad_messages(messages(spark, values)).collect()}
     assert got == {0: "null_value", 1: "not_json", 2: "not_json", 3: "no_payload", 4: "bad_payload",
-                   5: "bad_payload", 6: "bad_payload"}
+                   5: "bad_payload", 6: "bad_payload", 9: "bad_payload"}
 
 
 def test_flat_posts_single_quoted(spark):

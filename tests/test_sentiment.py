@@ -14,12 +14,13 @@ LEXICON = [
     ("good", "term", 0.5, 0.5, None), ("great", "term", 0.75, 0.75, None),
     ("weak", "term", -0.25, 0.5, None), ("terrible", "term", -1.0, 1.0, None),
     ("very", "intensifier", None, None, 1.5), ("not", "negator", None, None, -0.5),
+    ("never", "negator", None, None, None), ("really", "intensifier", None, None, None),
 ]
 CASES = [
     ("Good!", 0.5, 0.5, "positive"), ("very good", 0.75, 0.75, "positive"),
     ("not good", -0.25, 0.5, "negative"), ("not very good", -0.375, 0.75, "negative"),
     ("very terrible", -1.0, 1.0, "negative"), ("great but weak", 0.25, 0.625, "positive"),
-    ("another day", 0.0, 0.0, "neutral"), (None, None, None, None),
+    ("never really good", -0.25, 0.5, "negative"), ("another day", 0.0, 0.0, "neutral"), (None, None, None, None),
 ]
 
 
@@ -57,7 +58,7 @@ def test_custom_scorer_fills_columns(spark, odd):
 
 
 def python_score(text, lex):
-    """Brute-force reading of the scoring rules, token by token (missing values count as 0, missing factors as 1)."""
+    """Brute-force reading of the scoring rules, token by token (missing values count as 0, missing factors as 1 or -0.5)."""
     if text is None:
         return None, None
     toks = re.findall(r"[a-z']+", text.lower())
@@ -70,7 +71,7 @@ def python_score(text, lex):
         p2 = lex.get(toks[i - 2]) if i >= 2 else None
         f_int = (p1["factor"] or 1.0) if p1 and p1["kind"] == "intensifier" else 1.0
         neg = p2 if p1 and p1["kind"] == "intensifier" else p1
-        f_neg = (neg["factor"] or 1.0) if neg and neg["kind"] == "negator" else 1.0
+        f_neg = (-0.5 if neg["factor"] is None else neg["factor"]) if neg and neg["kind"] == "negator" else 1.0
         pols.append(min(max((e["polarity"] or 0.0) * f_int * f_neg, -1.0), 1.0))
         subs.append(min(max((e["subjectivity"] or 0.0) * f_int, 0.0), 1.0))
     if not pols:

@@ -192,15 +192,6 @@ def parse_flat_bars(messages: DataFrame, topic: str | None = FLAT_BAR_TOPIC, kee
     ])
 
 
-def parse_flat_json(messages: DataFrame, kind: str) -> DataFrame:
-    """Flat records of ``kind`` ``"post"`` or ``"bar"``."""
-    if kind == "post":
-        return parse_flat_posts(messages)
-    if kind == "bar":
-        return parse_flat_bars(messages)
-    raise ValueError(f"unknown record kind {kind!r}")
-
-
 def reject_reason() -> Column:
     """Why a record decodes as neither an envelope nor a flat record (null when it decodes)."""
     env = F.col(_ENV)
@@ -212,6 +203,28 @@ def reject_reason() -> Column:
     )
 
 
+def topic_fill(messages: DataFrame) -> DataFrame:
+    """How each topic partition has filled: records, times, offsets, gaps, redeliveries and record kinds.
+
+    A redelivery repeats a key and value.  Equal records are counted first, by a digest of the
+    value, so that no value is shuffled and a record delivered very often is one row.
+    """
+    reason, env = reject_reason(), F.col(_ENV)
+    kind = F.when(reason.isNotNull(), "rejected").when(has_field(env, "payload"), "envelopes").otherwise("flat")
+    same = with_envelope(messages).select("topic", "partition", "offset", "timestamp", "key",
+                                          F.sha2("value", 256).alias("_digest"), kind.alias("_kind")) \
+        .groupBy("topic", "partition", "key", "_digest", "_kind").agg(
+            F.count(F.lit(1)).alias("_n"), *[f(c).alias(f"_{name}_{c}") for c in ("timestamp", "offset")
+                                             for name, f in (("min", F.min), ("max", F.max))])
+    total = F.sum("_n")
+    first, last = F.min("_min_offset"), F.max("_max_offset")
+    return same.groupBy("topic", "partition").agg(
+        total.alias("records"), F.min("_min_timestamp").alias("first_time"), F.max("_max_timestamp").alias("last_time"),
+        first.alias("first_offset"), last.alias("last_offset"), (last - first + 1 - total).alias("missing_offsets"),
+        (total - F.count(F.lit(1))).alias("redelivered"),
+        *[F.sum(F.when(F.col("_kind") == k, F.col("_n")).otherwise(0)).alias(k) for k in ("envelopes", "flat", "rejected")])
+
+
 def reject_bad_messages(messages: DataFrame) -> DataFrame:
     """Records that are neither envelopes nor flat records, with a reason and their text."""
     return rejects_from_envelopes(with_envelope(messages))
@@ -345,9 +358,3 @@ def wrap_bar_envelopes(bars: DataFrame, created_at: float | None = None, version
         F.unix_seconds(F.col("ts")).cast("string").alias("key"),
         _envelope_value(payload, created_at, version).alias("value"),
     )
-
-
-def to_epoch_seconds(df: DataFrame, col: str = "ts", name: str = "timestamp") -> DataFrame:
-    """Replaces the timestamp ``col`` with whole epoch seconds named ``name``."""
-    out = df.withColumn(name, F.unix_seconds(F.col(col)))
-    return out if col == name else out.drop(col)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketmood.operators import cleaning, series
@@ -20,6 +20,7 @@ from marketmood.session import work_dir
 from marketmood.sinks.files import read_clean_csv, read_clean_csv_text, write_clean_csv
 from marketmood.sinks.topics import publish_keyed
 from marketmood.sources.tables import read_table
+from marketmood.sources.topics import read_topic
 
 log = logging.getLogger(__name__)
 
@@ -164,17 +165,12 @@ def clean_bar_history(spark: SparkSession, base_dir: str, out: str | None = None
     return read_clean_csv(spark, out, "bar")
 
 
-def publish_history(spark: SparkSession, base_dir: str, out: str | None = None,
-                    created_at: float = PUBLISH_CREATED_AT) -> DataFrame:
-    """The loader: cleaned posts and bars merged in event-time order and published as keyed envelopes.
+def publish_clean_history(spark: SparkSession, base_dir: str, out: str, created_at: float = PUBLISH_CREATED_AT) -> str:
+    """The loader: cleans both histories and publishes them as keyed envelopes; returns the topics' folder.
 
-    The cleaned CSVs are written, then read back by column position (a
-    byte-order mark tolerated).  Bars without an open price are skipped.
-    Each topic is written partitioned by key and, within a key, in event-time
-    order.  ``seq`` numbers all records in event-time order, bars before
-    posts at equal times, then by key and value text.
+    The cleaned CSVs are written, then read back by column position (a byte-order mark tolerated).
+    Bars without an open price are skipped.  Within a key, records are published in event-time order.
     """
-    out = out or work_dir(spark, "publish_history")
     post_csv, bar_csv = f"{out}/clean_posts", f"{out}/clean_bars"
     clean_post_history(spark, base_dir, post_csv)
     clean_bar_history(spark, base_dir, bar_csv)
@@ -183,22 +179,51 @@ def publish_history(spark: SparkSession, base_dir: str, out: str | None = None,
     bars = cleaning.skip_gap_bars(cleaning.coerce_bars(
         bar_text.withColumn("timestamp", F.unix_seconds(F.to_timestamp("timestamp")))
     ))
-    keep = ("ts", "_k", "topic")
-    post_records = rec.wrap_post_envelopes(
-        posts.withColumn("_k", F.lit(1)).withColumn("topic", F.lit(POST_TOPIC)), created_at, keep=keep
-    )
-    bar_records = rec.wrap_bar_envelopes(
-        bars.withColumn("_k", F.lit(0)).withColumn("topic", F.lit(BAR_TOPIC)), created_at, keep=keep
-    )
-    records = bar_records.unionByName(post_records)
-    topics_path = f"{out}/topics"
-    publish_keyed(records, path=topics_path, event_time="ts")
-    # Number what was published: the written records carry the event time, so
-    # the merged order is rebuilt from them without reading the CSVs again.
-    published = spark.read.parquet(topics_path).withColumn(
-        "_k", F.when(F.col("topic") == BAR_TOPIC, F.lit(0)).otherwise(F.lit(1)))
-    numbered = number_rows(published, ["timestamp", "_k", "key", "value"], "seq")
-    return numbered.select("seq", "topic", "key", "value")
+    keep = ("ts", "topic")
+    records = rec.wrap_bar_envelopes(bars.withColumn("topic", F.lit(BAR_TOPIC)), created_at, keep=keep) \
+        .unionByName(rec.wrap_post_envelopes(posts.withColumn("topic", F.lit(POST_TOPIC)), created_at, keep=keep))
+    publish_keyed(records, "ts", path=f"{out}/topics")
+    return f"{out}/topics"
+
+
+def publish_history(spark: SparkSession, base_dir: str, out: str | None = None,
+                    created_at: float = PUBLISH_CREATED_AT) -> DataFrame:
+    """Both cleaned histories as published: keyed envelopes, merged in event-time order.
+
+    ``seq`` numbers all records in event-time order, bars before posts at equal times, then by
+    key and value text.
+    """
+    topics = publish_clean_history(spark, base_dir, out or work_dir(spark, "publish_history"), created_at)
+    # The written records carry the event time, so the merged order needs no second look at the CSVs.
+    published = spark.read.parquet(topics).select(
+        "topic", "timestamp", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
+        F.when(F.col("topic") == BAR_TOPIC, F.lit(0)).otherwise(F.lit(1)).alias("_k"))
+    return number_rows(published, ["timestamp", "_k", "key", "value"], "seq").select("seq", "topic", "key", "value")
+
+
+def delivery_faults(published: DataFrame) -> dict[str, int]:
+    """How many keys of ``published`` are split over partitions, and how many leave event-time order."""
+    keyed = published.where("key is not null")
+    split = keyed.groupBy("topic", "key").agg((F.min("partition") != F.max("partition")).alias("split"))
+    before = F.lag("ts").over(Window.partitionBy("topic", "key").orderBy("offset"))
+    unordered = keyed.select("topic", "key", (F.col("ts") < before).alias("late")).where("late").select("topic", "key").distinct()
+    return {"split": split.where("split").count(), "unordered": unordered.count()}
+
+
+def publish_history_topics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both topics of the loader read back, each record with its place and the event time inside its value.
+
+    Keys that are split over partitions or out of event-time order are counted in the log.
+    """
+    path = publish_clean_history(spark, base_dir, work_dir(spark, "publish_history_topics"))
+    text = lambda topic: read_topic(spark, topic, path).withColumns(
+        {"_key": F.col("key").cast("string"), "_value": F.col("value").cast("string")})
+    keep = ("topic", "_key", "_value")
+    columns = ["topic", "partition", "offset", F.col("_key").alias("key"), F.col("_value").alias("value"), "ts"]
+    found = rec.parse_post_envelopes(text(POST_TOPIC), keep=keep).select(*columns) \
+        .unionByName(rec.parse_bar_envelopes(text(BAR_TOPIC), keep=keep).select(*columns))
+    log.info("publish_history_topics: keys %s", delivery_faults(found))
+    return found
 
 
 # -- series ---------------------------------------------------------------

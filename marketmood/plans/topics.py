@@ -49,6 +49,11 @@ def reject_bad_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return posts.unionByName(bars)
 
 
+def topic_fill_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How every partition of the recorded topics has filled, and how many of its records the decoders can use."""
+    return records.topic_fill(inputs.post_messages(spark, base_dir).unionByName(inputs.bar_messages(spark, base_dir)))
+
+
 def post_envelope_view(spark: SparkSession, base_dir: str) -> DataFrame:
     """The post topic's envelope fields as the SQL view ``post_envelopes``."""
     return records.stream_sql_view(inputs.post_messages(spark, base_dir), "post_envelopes")

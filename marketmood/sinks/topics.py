@@ -1,8 +1,7 @@
-"""Topic outputs: JSON rows to a topic, keyed envelopes, and the console.
+"""Topic outputs: keyed records in event-time order, and the console.
 
-With ``servers`` the writers use Spark's Kafka sink.  Without it they write a
-*file topic*: a Parquet folder with a broker record's ``key``, ``value`` and
-``topic`` columns, which ``sources.topics.source_topic`` reads back.
+With ``servers`` records go to Spark's Kafka sink.  Without it they become a *file topic*: a
+Parquet folder with a broker record's columns, which ``sources.topics`` reads back.
 """
 
 from __future__ import annotations
@@ -11,102 +10,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketmood.operators.records import encode_json
+from marketmood.operators.sequence import number_rows
 
 
-def as_topic_records(df: DataFrame, topic: str, key: str | None = None) -> DataFrame:
-    """Rows as topic records: ``key`` (or null), ``value`` JSON of the other columns, ``topic``."""
-    cols = [c for c in df.columns if c != key]
-    value = F.to_json(F.struct(*cols))
-    key_col = F.col(key).cast("string") if key else F.lit(None).cast("string")
-    return df.select(key_col.alias("key"), value.alias("value"), F.lit(topic).alias("topic"))
-
-
-def sink_topic_json(
-    df: DataFrame,
-    topic: str,
-    checkpoint: str,
-    mode: str = "append",
-    servers: str | None = None,
-    path: str | None = None,
-    query_name: str | None = None,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Streams each row to ``topic`` as one unkeyed JSON value (null fields left out).
-
-    The checkpoint stores offsets and state, so a restarted query resumes
-    where it stopped.  A file topic only accepts append mode; aggregates in
-    update or complete mode go through ``foreachBatch`` and are appended
-    with their batch id, so readers keep the last row per key.
-    """
-    records = encode_json(df).withColumn("topic", F.lit(topic))
-    writer = records.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    if query_name:
-        writer = writer.queryName(query_name)
-    if trigger:
-        writer = writer.trigger(**trigger)
-    if servers:
-        return writer.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).start()
-    if path is None:
-        raise ValueError("give either servers or the path of a file topic")
-    if mode == "append":
-        return writer.format("parquet").option("path", path).start()
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # One folder per batch id, overwritten on replay, so a retried batch is written once.
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-
-    return writer.foreachBatch(write_batch).start()
-
-
-def sink_console(df: DataFrame, mode: str = "append", rows: int = 100, checkpoint: str | None = None) -> StreamingQuery:
+def sink_console(df: DataFrame, checkpoint: str, mode: str = "append", rows: int = 100,
+                 trigger: dict | None = None) -> StreamingQuery:
     """Shows each micro-batch on the console, untruncated, in the given output mode."""
-    writer = df.writeStream.outputMode(mode).format("console").option("numRows", str(rows)).option("truncate", "false")
-    if checkpoint:
-        writer = writer.option("checkpointLocation", checkpoint)
-    return writer.start()
+    return df.writeStream.outputMode(mode).format("console").option("numRows", str(rows)).option("truncate", "false") \
+        .option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "10 seconds"})).start()
 
 
-def sink_topic_keyed(df: DataFrame, topic: str, key: str = "key", servers: str | None = None, path: str | None = None,
-                     order: str | None = None) -> None:
-    """Bulk-publishes ``key``/``value`` rows to ``topic`` as one batch write.
+def numbered_records(records: DataFrame, event_time: str, partitions: int) -> DataFrame:
+    """Records with ``partition`` and ``offset``, as a broker would number them.
 
-    Rows are partitioned by key, as a broker assigns partitions, and sorted by
-    ``order`` within each partition so each key's records go out in event-time
-    order.
+    A key's records share a partition and are numbered in event-time order; records without
+    key are spread by their value.  Offsets run from 0 without gaps.  All partitions are numbered
+    at once, by ranges of (topic, partition, time), so a very full one takes several tasks.
     """
-    out = df.repartition(key)
-    if order:
-        out = out.sortWithinPartitions(order)
-    out = out.select(F.col(key).alias("key"), "value", F.lit(topic).alias("topic"))
-    if servers:
-        out.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
-        return
-    if path is None:
-        raise ValueError("give either servers or the path of a file topic")
-    out.write.mode("append").parquet(path)
+    partition = F.pmod(F.xxhash64(F.coalesce("key", "value")), F.lit(partitions)).cast("int")
+    numbered = number_rows(records.withColumn("partition", partition), ["topic", "partition", event_time, "key"], "_n")
+    firsts = numbered.groupBy("topic", "partition").agg(F.min("_n").alias("_first"))  # a row per partition
+    return numbered.join(F.broadcast(firsts), ["topic", "partition"]) \
+        .withColumn("offset", F.col("_n") - F.col("_first")).drop("_n", "_first")
 
 
-def publish_keyed(df: DataFrame, servers: str | None = None, path: str | None = None,
-                  key: str = "key", topic: str = "topic", event_time: str | None = None) -> None:
-    """Bulk-publishes ``key``/``value`` rows to the topic named in each row, in one write.
+def publish_keyed(records: DataFrame, event_time: str, servers: str | None = None, path: str | None = None,
+                  partitions: int = 8) -> None:
+    """Bulk-publishes ``key``/``value`` rows to the ``topic`` named in each row, in one write.
 
-    Rows are partitioned by topic and key, as a broker assigns partitions, and
-    sorted by ``event_time`` within each partition, so each key's records go
-    out in event-time order.  The event time travels as the record's
-    ``timestamp`` (a producer-set create time).  A file topic is written
-    partitioned by ``topic``.
+    Each key's records go out in event-time order; the event time travels as the record's
+    ``timestamp`` (a producer-set create time).
     """
-    cols = [F.col(key).alias("key"), F.col("value"), F.col(topic).alias("topic")]
-    if event_time:
-        cols.append(F.col(event_time).alias("timestamp"))
-    out = df.repartition(topic, key)
-    if event_time:
-        out = out.sortWithinPartitions(event_time)
-    out = out.select(*cols)
     if servers:
-        out.write.format("kafka").option("kafka.bootstrap.servers", servers).save()
+        together = F.coalesce("key", "value")
+        records.repartition("topic", together).sortWithinPartitions(event_time) \
+            .select("key", "value", "topic", F.col(event_time).alias("timestamp")) \
+            .write.format("kafka").option("kafka.bootstrap.servers", servers).save()
         return
     if path is None:
         raise ValueError("give either servers or the path of a file topic")
-    out.write.mode("overwrite").partitionBy("topic").parquet(path)
+    numbered_records(records, event_time, partitions).select(
+        F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), "topic", "partition", "offset",
+        F.col(event_time).alias("timestamp"), F.lit(0).alias("timestampType"),
+    ).write.partitionBy("topic").parquet(path)

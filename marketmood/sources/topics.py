@@ -9,6 +9,7 @@ Kafka source; the Kafka connector is only needed when ``servers`` is given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketmood.schemas import MESSAGE_SCHEMA
 from marketmood.session import use_utc
@@ -48,12 +49,7 @@ def source_topic(
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path).where(f"topic = '{topic}'")
-
-
-def kafka_options(servers: str, topic: str, starting_offsets: str = "earliest") -> dict[str, str]:
-    """The reader options ``source_topic`` passes to the Kafka source."""
-    return {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": starting_offsets}
+    return reader.parquet(path).where(F.col("topic") == topic)
 
 
 def source_line_stream(spark: SparkSession, fmt: str = "text", path: str | None = None, **options: str) -> DataFrame:
@@ -69,6 +65,7 @@ def source_line_stream(spark: SparkSession, fmt: str = "text", path: str | None
     return reader.load(path) if path else reader.load()
 
 
-def source_text(spark: SparkSession, path: str) -> DataFrame:
-    """A batch text file (any Hadoop path), one row per line in ``value``."""
-    return spark.read.text(path)
+def read_topic(spark: SparkSession, topic: str, path: str) -> DataFrame:
+    """All records of a file topic as a batch."""
+    use_utc(spark)
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(path).where(F.col("topic") == topic)

@@ -26,6 +26,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import count
 
+import numpy as np
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,53 +37,72 @@ TIERS = (64, 128, 256, 512, 1024, 2048)
 END = 1
 STEP_TOKENS = 1 << 16
 POOL_TOKENS = 1 << 20  # pieces that wait for a place in a window, per task
-CACHED_WORDS = 600_000
+CACHED_WORDS = 350_000  # at least, and twice as many at most
+WORD_END = "</w>"
 WIDTH = 4  # bytes of an id
 
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
           "window_tokens int, step_group long")
 
 
-class WordIds(dict):
+class WordIds:
     """Token ids, as little-endian bytes, of strings between white space.
 
     The tokenizer never joins characters across white space, so a text's ids are
     those of its strings in a row.  Each string is tokenized once; capitals and a
-    closing stop or comma don't make a new one.
+    closing stop or comma don't make a new one.  Strings that have not been met for
+    ``CACHED_WORDS`` others are forgotten.
     """
 
     def __init__(self, model: str):
-        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # every core has a task of its own
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(model)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that end a word
+        self.closes[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
+        self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
+        if text.isascii() and "<|" not in text:
+            text = text.lower()  # as the tokenizer does
         words = text.replace("\n", " ").replace("\t", " ").split(" ")
-        distinct = set(words)
-        if new := [w for w in distinct if w not in self]:
-            if len(self) > CACHED_WORDS:
-                self.clear()
-                new = list(distinct)
-            self.learn(new)
-        return b"".join(map(self.__getitem__, words))
+        if len(self.known) > CACHED_WORDS:
+            self.known, self.before = {}, self.known
+        self.look_up(set(words))
+        return b"".join(map(self.known.__getitem__, words))
+
+    def look_up(self, words: set[str]) -> None:
+        """Makes all ``words`` known."""
+        known, before = self.known, self.before
+        if new := [w for w in words if w not in known]:
+            known.update({w: before[w] for w in new if w in before})
+            if new := [w for w in new if w not in known]:
+                parts = [self.parts(w) for w in new]
+                self.learn([p for p in {p for pair in parts for p in pair} if p not in known])
+                known.update({w: known[stem] + known[mark] for w, (stem, mark) in zip(new, parts, strict=True)})
 
     def learn(self, words: list[str]) -> None:
-        parts = [self.parts(w) for w in words]
-        new = list({p for pair in parts for p in pair if p not in self})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self[word] = array("I", found.ids).tobytes()
-        for word, (stem, mark) in zip(words, parts, strict=True):
-            self[word] = self[stem] + self[mark]
+        """Plain words are tokenized as one text, cut where a word ends; others one by one."""
+        plain = [w for w in words if w.isalpha() and w.isascii()]
+        others = [w for w in words if not (w.isalpha() and w.isascii())]
+        together, *found = self.tokenizer.encode_batch_fast([" ".join(plain), *others], add_special_tokens=False)
+        ids = np.array(together.ids, np.uint32)
+        data, ends = ids.tobytes(), ((np.flatnonzero(self.closes[ids]) + 1) * WIDTH).tolist()
+        self.known.update({w: data[start:end] for w, start, end in zip(plain, [0, *ends], ends, strict=False)})
+        self.known.update({w: array("I", f.ids).tobytes() for w, f in zip(others, found, strict=True)})
 
     @staticmethod
     def parts(word: str) -> tuple[str, str]:
-        """The word in lower case, and apart from it a stop or comma that follows a letter or digit."""
+        """The word in lower case, and apart from it a stop or comma that follows a letter or digit.
+
+        What may name a special token keeps its case, which tells it from ordinary text.
+        """
         mark = word[-1] if word[-1:] in (".", ",") and word[-2:-1].isalnum() else ""
         stem = word[:-1] if mark else word
-        return (stem.lower() if stem.isascii() else stem), mark
+        return (stem.lower() if stem.isascii() and "<|" not in stem else stem), mark
 
 
 @lru_cache(maxsize=1)

@@ -120,3 +120,16 @@ def test_packing_keeps_every_token_once(docs, no_docs):
 def test_equal_rows_are_one_class(spark, text):
     twins = spark.createDataFrame([(5, text), (4, text), (4, text)], "doc_id long, text string")
     assert [r.doc_id for r in near_duplicates.without_near_duplicates(twins).collect()] == [4]
+
+
+def test_ids_equal_the_tokenizers_whatever_the_cache_holds(monkeypatch):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    whole = Tokenizer.from_file(path)
+    monkeypatch.setattr(packing, "CACHED_WORDS", 300)
+    with open(path, encoding="utf-8") as f:
+        words = packing.WordIds(f.read())
+    odd = ["a<|endoftext|>b <|ENDOFTEXT|> <|startoftext|>. <|endoftext|>", "don't İstanbul ǅ ﬁ x</w> A.b, 3.5, é. \x0b\xa0z  ", "", " "]
+    for text in [*odd, *[prose(i, 200).title() for i in range(12)], *odd, BOILERPLATE]:
+        assert words.encode(text) == b"".join(i.to_bytes(4, "little") for i in whole.encode(text, add_special_tokens=False).ids), text

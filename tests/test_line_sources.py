@@ -9,7 +9,7 @@ from marketmood.sources.topics import source_line_stream
 from marketmood.streaming import jobs
 from marketmood.streaming.logs import last_row_per_key, run_available
 
-LINES = [f"{i};user{i};{1551398400 + 100 * i};{i % 7};some text; more" for i in range(50)] + ["7;short", "", "x;y;z"]
+LINES = [f"{i};user{i};{1551398400 + 100 * i};{i % 7};some text; more" for i in range(50)] + ["", "7;short", "x;y;z"]
 
 
 def test_delimited_windows_of_a_folder_of_text_files(spark, tmp_path):

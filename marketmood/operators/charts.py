@@ -8,7 +8,7 @@ the aggregation's hash partitioning instead of shuffling again.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -109,19 +109,21 @@ def price_development(bars: DataFrame, width: str = "1 hour") -> DataFrame:
     )
 
 
-def latest_per_post(posts: DataFrame, cols: list[str]) -> DataFrame:
+def latest_per_post(posts: DataFrame, cols: list[str], also_by: Sequence[str] = ()) -> DataFrame:
     """One row per non-null ``id``: its record with the greatest ``created_at``.
 
     A null ``created_at`` counts as least; ties go to the greatest
     ``partition``, then ``offset``.  The result does not depend on the order
-    in which records arrive or on repeats.
+    in which records arrive or on repeats.  ``also_by`` names columns that
+    depend on ``id`` and by which the rows already lie together.
     """
     order = F.struct("created_at", "partition", "offset")
-    keep = [c for c in cols if c != "id"]
-    latest = posts.where(F.col("id").isNotNull()).groupBy("id").agg(
+    keys = [*also_by, "id"]
+    keep = [c for c in cols if c not in keys]
+    latest = posts.where(F.col("id").isNotNull()).groupBy(*keys).agg(
         F.max_by(F.struct(*keep), order).alias("r")
     )
-    return latest.select("id", *[F.col("r")[c].alias(c) for c in keep])
+    return latest.select(*keys, *[F.col("r")[c].alias(c) for c in keep])
 
 
 def _ranked(df: DataFrame, order: list[Column], k: int) -> DataFrame:
@@ -149,28 +151,41 @@ def _with_details(top: DataFrame, posts: DataFrame, cols: list[str], details: De
     return top.join(F.broadcast(found.select("partition", "offset", *cols)), ["partition", "offset"])
 
 
+def engagement(likes: Column, replies: Column, retweets: Column) -> Column:
+    """Likes plus replies plus retweets, a missing counter counting as 0."""
+    zero = F.lit(0).cast("bigint")
+    return F.coalesce(likes, zero) + F.coalesce(replies, zero) + F.coalesce(retweets, zero)
+
+
+def _order(kind: str) -> list[Column]:
+    """What ranks posts first: the newest (``recent``) or those with most engagement (``hottest``)."""
+    if kind == "recent":
+        return [F.col("created_at").desc(), F.col("id").desc()]
+    return [engagement(F.col("likes"), F.col("replies"), F.col("retweets")).desc(), F.col("id").asc()]
+
+
+def leaders_per_bucket(posts: DataFrame, kind: str, k: int = 10) -> DataFrame:
+    """The first ``k`` posts of every ``bucket``; together they hold the first ``k`` of all posts."""
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy(*_order(kind)))
+    return posts.withColumn("_place", place).where(F.col("_place") <= k).drop("_place")
+
+
 def recent_posts(posts: DataFrame, k: int = 10, details: Details | None = None) -> DataFrame:
     """The ``k`` most recently ingested posts (greatest ``created_at``), one row per id."""
     narrow = ["id", "ts", "created_at", "partition", "offset"]
     latest = latest_per_post(posts.where(F.col("created_at").isNotNull()), narrow)
-    top = _ranked(latest, [F.col("created_at").desc(), F.col("id").desc()], k)
+    top = _ranked(latest, _order("recent"), k)
     return _with_details(top, posts, ["author", "text"], details) \
         .select("rank", "id", "author", "ts", "created_at", "text").orderBy("rank")
 
 
-def engagement(likes: Column, replies: Column, retweets: Column) -> Column:
-    """Likes plus replies plus retweets, a missing counter counting as 0."""
-    zero = F.lit(0).cast("bigint")
-    return F.coalesce(likes, zero) + F.coalesce(replies, zero) + F.coalesce(retweets, zero)
-
-
 def hottest_posts(posts: DataFrame, k: int = 10, details: Details | None = None) -> DataFrame:
     """The ``k`` posts with most engagement, each id once with its newest counters."""
     narrow = ["id", "likes", "replies", "retweets", "created_at", "partition", "offset"]
     latest = latest_per_post(posts, narrow).withColumn(
         "engagement", engagement(F.col("likes"), F.col("replies"), F.col("retweets"))
     )
-    top = _ranked(latest, [F.col("engagement").desc(), F.col("id").asc()], k)
+    top = _ranked(latest, _order("hottest"), k)
     return _with_details(top, posts, ["author", "text"], details) \
         .select("rank", "id", "author", "text", "likes", "replies", "retweets", "engagement").orderBy("rank")
 

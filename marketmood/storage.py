@@ -28,6 +28,12 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return sorted(f.getPath().getName() for f in fs.listStatus(where)) if fs.exists(where) else []
 
 
+def delete(spark: SparkSession, folder: str) -> None:
+    """Deletes a folder with all it holds; callers pass only folders that they wrote themselves."""
+    fs, where = _file_system(spark, folder)
+    fs.delete(where, True)
+
+
 def write_once(df: DataFrame, folder: str, fmt: str = "parquet", partition_by: tuple[str, ...] = ()) -> bool:
     """Writes ``df`` as ``folder``, which appears complete or not at all; False if it exists already.
 

@@ -29,6 +29,7 @@ from marketmood.streaming.logs import (
     update_log_writer,
     write_batch,
 )
+from marketmood.streaming.tables import BucketedTable, read_kept, table_keeper
 
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 DELAY = "4 hours"
@@ -289,37 +290,40 @@ def read_running_mean(spark: SparkSession, path: str, key: str) -> DataFrame:
 # -- live dashboard tables ------------------------------------------------------
 
 POST_TABLE_COLUMNS = ["id", "author", "ts", "text", "likes", "replies", "retweets", "created_at", "partition", "offset"]
+POST_TABLE_SCHEMA = ("id long, author string, ts timestamp, text string, likes long, replies long, retweets long, "
+                     "created_at double, partition int, offset long, bucket long")
+RANKINGS = {"recent": charts.recent_posts, "hottest": charts.hottest_posts}
 
 
 def post_table_stream(posts: DataFrame, base: str, checkpoint: str, kind: str | None = None, k: int = 10,
-                      trigger: dict | None = None) -> StreamingQuery:
+                      trigger: dict | None = None, buckets: int = 64) -> StreamingQuery:
     """Upserts each micro-batch into a post table keyed by id; optionally keeps a top-``k`` table.
 
-    The post table holds each id's newest record (greatest ``created_at``,
-    then partition, then offset), so an older record never overwrites a
-    newer one.  It is versioned by batch id: batch ``n`` merges its rows into
-    the latest version before ``n`` and writes version ``n``.  A replayed
-    batch recomputes the same version, so the table does not change.  With
-    ``kind`` (``recent`` or ``hottest``) the ranked dashboard table is written
-    per batch as well; a post that left the top ``k`` re-enters as soon as
-    its counters rise.
+    The post table holds each id's newest record (greatest ``created_at``, then partition, then
+    offset), so an older record never overwrites a newer one.  Posts lie in ``buckets`` by a hash of
+    their id, a number that must stay the same for the table's life; a batch rewrites only those it
+    touches (see ``streaming.tables``).
+
+    With ``kind`` (``recent`` or ``hottest``) each bucket keeps its own top ``k`` as well, and the
+    dashboard's table is ranked from these after every batch.  A post that left the top ``k``
+    re-enters as soon as its counters rise.
     """
-    cols = POST_TABLE_COLUMNS
-    state_path, table_path = f"{base}/state", f"{base}/table"
+    spark, cols = posts.sparkSession, [*POST_TABLE_COLUMNS, "bucket"]
+    dashboard = BucketedTable(spark, f"{base}/table")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.select(*cols)
-        prev = _previous_version(spark, state_path, batch_id)
-        merged = rows if prev is None else spark.read.parquet(prev).select(*cols).unionByName(rows)
-        state = charts.latest_per_post(merged, cols).select(*cols)
-        write_batch(state, state_path, batch_id)
-        if kind:
-            current = spark.read.parquet(f"{state_path}/batch={batch_id}")
-            ranked = charts.recent_posts(current, k) if kind == "recent" else charts.hottest_posts(current, k)
-            write_batch(ranked, table_path, batch_id)
+    def prepare(batch: DataFrame) -> DataFrame:
+        return batch.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets))).select(*cols)
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return charts.latest_per_post(rows, cols, ["bucket"]).select(*cols)
+
+    def rank(batch_id: int) -> None:
+        leaders = read_kept(spark, base, "summaries", POST_TABLE_SCHEMA)
+        dashboard.write(RANKINGS[kind](leaders, k).withColumn("bucket", F.lit(0)), batch_id)
 
-    return _start(posts.select(*cols), checkpoint, trigger).foreachBatch(process).start()
+    leaders = (lambda rows: charts.leaders_per_bucket(rows, kind, k)) if kind else None
+    keeper = table_keeper(spark, base, prepare, merge, leaders, rank if kind else None)
+    return _start(posts.select(*POST_TABLE_COLUMNS), checkpoint, trigger).foreachBatch(keeper).start()
 
 
 def kept_table_stream(posts: DataFrame, base: str, checkpoint: str, kind: str, k: int = 10,
@@ -329,8 +333,16 @@ def kept_table_stream(posts: DataFrame, base: str, checkpoint: str, kind: str, k
 
 
 def read_post_table(spark: SparkSession, base: str) -> DataFrame:
-    """The newest version of an upserted post table."""
-    return spark.read.parquet(_previous_version(spark, f"{base}/state", 1 << 62)).drop("batch")
+    """The current rows of an upserted post table."""
+    return read_kept(spark, base, "rows", POST_TABLE_SCHEMA).drop("bucket")
+
+
+def read_kept_table(spark: SparkSession, base: str, kind: str) -> DataFrame:
+    """The current dashboard table of a ``kind`` (``recent`` or ``hottest``)."""
+    columns = {"recent": "rank int, id long, author string, ts timestamp, created_at double, text string",
+               "hottest": "rank int, id long, author string, text string, likes long, replies long, retweets long, "
+                          "engagement long"}
+    return read_kept(spark, base, "table", columns[kind])
 
 
 def _previous_version(spark: SparkSession, path: str, batch_id: int) -> str | None:
@@ -338,13 +350,6 @@ def _previous_version(spark: SparkSession, path: str, batch_id: int) -> str | No
     return max((f"{path}/batch={n}" for n in done if n < batch_id), key=lambda p: int(p.rpartition("=")[2]), default=None)
 
 
-def read_kept_table(spark: SparkSession, base: str) -> DataFrame:
-    """The newest version of a kept dashboard table."""
-    path = f"{base}/table"
-    latest = _previous_version(spark, path, 1 << 62)
-    return spark.read.parquet(latest)
-
-
 # -- archives -------------------------------------------------------------------
 
 def archive_stream(rows: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
@@ -476,7 +481,7 @@ def _kept_query(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
     posts = records.parse_post_envelopes(stream_table(spark, base_dir, "post_messages"))
     q = kept_table_stream(posts, base, f"{base}/checkpoint", kind, 10, _DRAIN)
     run_available([q])
-    return read_kept_table(spark, base).drop("batch")
+    return read_kept_table(spark, base, kind)
 
 
 def latest_post_counters_query(spark: SparkSession, base_dir: str) -> DataFrame:

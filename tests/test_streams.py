@@ -129,7 +129,7 @@ def test_kept_tables_equal_batch_over_several_batches(spark, small, kind):
     write_files(spark, [msgs.where(F.col("offset") % 4 == k) for k in range(4)], f"{base}/src")
     posts = records.parse_post_envelopes(stream_folder(spark, f"{base}/src/*", MESSAGE_SCHEMA, 1))
     run_available([jobs.kept_table_stream(posts, f"{base}/out", f"{base}/ck", kind, 10, {"availableNow": True})])
-    got = jobs.read_kept_table(spark, f"{base}/out").drop("batch")
+    got = jobs.read_kept_table(spark, f"{base}/out", kind)
     decoded = inputs.decoded_posts(spark, small)
     want = charts.recent_posts(decoded, 10) if kind == "recent" else charts.hottest_posts(decoded, 10)
     same_rows(got, want)

@@ -81,8 +81,8 @@ def enrich_post_stream(
     """The deployed job: post envelopes in, scored posts out as JSON, rejects quarantined.
 
     Each micro-batch is parsed once and persisted; decoded posts are scored
-    and written to the sentiment topic (tagged with their source partition
-    and offset), undecodable records to the rejects folder.  Both are written
+    and written to the sentiment topic (keyed by their source partition and
+    offset, by which readers tell repeated messages), undecodable records to the rejects folder.  Both are written
     once per batch id, so a retried batch adds nothing.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -92,7 +92,7 @@ def enrich_post_stream(
             values = scored_post_values(posts)
             out = values.select(
                 "partition", "offset",
-                F.lit(None).cast("string").alias("key"),
+                F.concat_ws(":", "partition", "offset").alias("key"),
                 F.to_json(F.struct(*[c for c in values.columns if c not in ("partition", "offset")])).alias("value"),
                 F.lit(SENTIMENT_TOPIC).alias("topic"),
             )

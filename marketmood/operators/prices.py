@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketmood.session import kept_once
+
 _HOUR = 3600
 
 
@@ -36,7 +38,7 @@ def price_after(posts: DataFrame, bars: DataFrame, after: int = 24 * _HOUR) -> D
     New columns: ``price_time`` and ``price``; ``later_price``, null if that moment is after the last
     bar became known; ``change`` between the two, null if either is missing or ``price`` is 0.
     """
-    hourly = hourly_prices(bars).checkpoint()
+    hourly = kept_once(hourly_prices(bars))
     first, last, end = hourly.agg(F.min("hour"), F.max("hour"), F.max(F.element_at("bars", -1)["known"])).first()
     if first is None:
         nothing = {"price_time": "timestamp", "price": "double", "later_price": "double", "change": "double"}

@@ -308,7 +308,7 @@ def encode_json(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return df.select(*keep, F.to_json(F.struct(*cols)).alias("value"))
 
 
-def _envelope_value(payload: Column, created_at: float | None, version: int) -> Column:
+def _envelope_value(payload: Column, created_at: Column | float | None, version: int) -> Column:
     created = (
         F.lit(created_at).cast("double") if created_at is not None
         else (F.unix_micros(F.current_timestamp()) / F.lit(1_000_000.0))
@@ -323,7 +323,7 @@ def _envelope_value(payload: Column, created_at: float | None, version: int) ->
 _WITH_NULLS = {"ignoreNullFields": "false"}
 
 
-def wrap_post_envelopes(posts: DataFrame, created_at: float | None = None, version: int = 1,
+def wrap_post_envelopes(posts: DataFrame, created_at: Column | float | None = None, version: int = 1,
                         keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed posts to keyed envelopes: key the id, value the envelope with the post as a JSON string.
 
@@ -347,7 +347,7 @@ def wrap_post_envelopes(posts: DataFrame, created_at: float | None = None, versi
     )
 
 
-def wrap_bar_envelopes(bars: DataFrame, created_at: float | None = None, version: int = 1,
+def wrap_bar_envelopes(bars: DataFrame, created_at: Column | float | None = None, version: int = 1,
                        keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed bars to keyed envelopes: key the bar's epoch second, value the envelope."""
     payload = F.to_json(F.struct(

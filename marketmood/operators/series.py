@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marketmood.operators.sequence import number_rows
 from marketmood.operators.stats import corr_matrix
+from marketmood.session import kept_once
 
 WIDTH_SECONDS = {"5 minutes": 300, "30 minutes": 1800, "1 hour": 3600, "1 day": 86400}
 
@@ -64,6 +65,7 @@ def resample_mean(df: DataFrame, cols: Sequence[str], width: str | int = "1 hour
     src = df.where(F.col(time_col).isNotNull()).withColumn("_b", bucket_index(time_col, w))
     means = src.groupBy("_b").agg(*[F.avg(c).alias(c) for c in cols])
     if fill_gaps:
+        means = kept_once(means)  # a row per bucket gives the bounds and the result
         bounds = means.agg(F.min("_b").alias("lo"), F.max("_b").alias("hi")).collect()[0]
         if bounds["lo"] is None:
             return means.select(F.timestamp_seconds(F.col("_b") * w).alias("bucket_start"), *cols).limit(0)
@@ -114,24 +116,22 @@ def merge_timeline(posts: DataFrame, bars: DataFrame, width: int = 3600) -> Data
     return numbered.select("seq", "slice", "kind", "ts", "id")
 
 
-def ingest_progress(timeline: DataFrame, width: int = 3600) -> DataFrame:
-    """Per slice: bars and posts, their running totals, and the share of the period covered.
+def ingest_progress(records: DataFrame, width: int = 3600) -> DataFrame:
+    """Per slice of ``merge_timeline``: bars and posts, their running totals, and the share of the period covered.
 
-    The running sums are windows over per-slice totals (one row per slice),
-    not over the rows themselves.
+    ``records`` has ``kind`` (``bar`` or ``post``) and ``ts``.  They are read once, into a row per
+    second; that small table gives the period's bounds and the slices.  The running sums are windows
+    over one row per slice.
     """
-    spans = timeline.agg(
-        F.min(F.unix_seconds("ts")).alias("t0"), F.max(F.unix_seconds("ts")).alias("t1")
-    ).collect()[0]
-    span = (spans["t1"] - spans["t0"]) if spans["t0"] is not None else 0
-    per = timeline.groupBy("slice").agg(
-        F.count_if(F.col("kind") == "bar").alias("bars"), F.count_if(F.col("kind") == "post").alias("posts")
-    )
-    w = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    second = F.unix_seconds("ts").alias("second")
+    seconds = kept_once(records.where("ts is not null").groupBy(second).agg(
+        F.count_if(F.col("kind") == "bar").alias("bars"), F.count_if(F.col("kind") == "post").alias("posts")))
+    first, last = seconds.agg(F.min("second"), F.max("second")).first()
+    span = (last or 0) - (first or 0)
+    slices = seconds.groupBy(F.ceil((F.col("second") - F.lit(first or 0)) / F.lit(float(width))).alias("slice")) \
+        .agg(F.sum("bars").alias("bars"), F.sum("posts").alias("posts"))
+    so_far = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     covered = F.least(F.col("slice") * F.lit(width), F.lit(span)).cast("double")
-    return per.select(
-        "slice", "bars", "posts",
-        F.sum("bars").over(w).alias("bars_total"),
-        F.sum("posts").over(w).alias("posts_total"),
-        (F.when(F.lit(span) != 0, F.lit(100.0) * covered / F.lit(float(span) if span else 1.0))).alias("pct"),
-    )
+    return slices.select(
+        "slice", "bars", "posts", F.sum("bars").over(so_far).alias("bars_total"), F.sum("posts").over(so_far).alias("posts_total"),
+        F.try_divide(F.lit(100.0) * covered, F.lit(float(span))).alias("pct"))

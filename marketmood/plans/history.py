@@ -290,10 +290,7 @@ def ingest_progress(spark: SparkSession, base_dir: str) -> DataFrame:
     posts, bars = kept_posts(spark, base_dir), kept_bars(spark, base_dir)
     p = posts.select(F.lit("post").alias("kind"), "ts")
     b = bars.select(F.lit("bar").alias("kind"), "ts")
-    both = b.unionByName(p)
-    t0 = both.agg(F.min(F.unix_seconds("ts"))).collect()[0][0] or 0
-    timeline = both.withColumn("slice", F.ceil((F.unix_seconds("ts") - F.lit(t0)) / F.lit(3600.0)).cast("bigint"))
-    return series.ingest_progress(timeline, 3600)
+    return series.ingest_progress(b.unionByName(p), 3600)
 
 
 def wrap_post_envelopes(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from marketmood.operators.stats import pair_count, pearson
 from marketmood.plans import inputs
 from marketmood.plans.history import kept_bars, kept_posts, publish_clean_history
 from marketmood.schemas import BAR_AGGREGATE_TOPIC, BAR_TOPIC, POST_AGGREGATE_TOPIC, POST_TOPIC
-from marketmood.session import work_dir
+from marketmood.session import kept_once, work_dir
 from marketmood.sinks.files import read_clean_csv
 from marketmood.sources.topics import source_topic
 from marketmood.streaming.jobs import published_windows, run_window_metrics
@@ -96,7 +96,7 @@ def forecast_price_change(spark: SparkSession, base_dir: str) -> DataFrame:
     """Does yesterday's sentiment help to forecast today's price change?  The log tells both mean squared errors."""
     posts = add_sentiment_scores(kept_posts(spark, base_dir).select("ts", "text"), inputs.lexicon(spark, base_dir))
     changes = daily_price_change(kept_bars(spark, base_dir))
-    found = forecasts(changes.join(daily_sentiment(posts), "day", "left")).checkpoint()
+    found = kept_once(forecasts(changes.join(daily_sentiment(posts), "day", "left")))
     error = lambda name: F.avg(F.pow(F.col(name) - F.col("change"), 2)).alias(name)
     log.info("forecast_price_change: mean squared errors %s", found.agg(error("with_sentiment"), error("price_only")).first())
     return found
@@ -113,8 +113,8 @@ def changes_by_word(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     All posts are counted under a null word in the same pass.
     """
     words = F.explode(F.array_append(F.array_distinct(tokens(F.col("text"))), F.lit(None).cast("string"))).alias("word")
-    counted = posts.where("text is not null and change is not null").select(words, "change") \
-        .groupBy("word").agg(F.count(F.lit(1)).alias("posts"), F.sum("change").alias("total")).checkpoint()
+    counted = kept_once(posts.where("text is not null and change is not null").select(words, "change")
+                        .groupBy("word").agg(F.count(F.lit(1)).alias("posts"), F.sum("change").alias("total")))
     everything = counted.where("word is null").first()
     all_posts, all_change = (everything.posts, everything.total) if everything else (0, 0.0)
     others = F.try_divide(F.lit(all_change) - F.col("total"), F.lit(all_posts) - F.col("posts"))

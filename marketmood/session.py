@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -66,3 +66,9 @@ def shared_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared root for one run of one job."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def kept_once(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, for a small result that is used several times."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marketmood.functions.sentiment import add_sentiment_scores
 from marketmood.operators import records
+from marketmood.session import work_dir
 from marketmood.sources.tables import read_messages, read_table
 
 
@@ -32,8 +33,14 @@ def decoded_posts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def scored_posts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Decoded posts with lexicon sentiment scores."""
-    return add_sentiment_scores(decoded_posts(spark, base_dir), lexicon(spark, base_dir))
+    """Decoded posts with lexicon sentiment scores.
+
+    Scoring reads the posts twice, for their tokens and for the result, so they are decoded once
+    into the shared folder and both read that.
+    """
+    decoded = f"{work_dir(spark, 'decoded_posts')}/posts"
+    decoded_posts(spark, base_dir).write.parquet(decoded)
+    return add_sentiment_scores(spark.read.parquet(decoded), lexicon(spark, base_dir))
 
 
 def decoded_bars(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 import tempfile
 import time
 
@@ -50,6 +51,9 @@ def test_late_row_in_each_mode(spark):
     assert (got["update"]["dropped_rows"], got["update"]["windows"], got["update"]["counted_lines"]) == (1, 3, 3)
     assert (got["append"]["dropped_rows"], got["append"]["windows"], got["append"]["counted_lines"]) == (1, 1, 1)
     assert all(r["batches"] == 4 and r["input_rows"] == 4 for r in got.values())
+    for mode in got:  # the session has 8 shuffle partitions, and 4 tasks run at once
+        partitions = [name for name in os.listdir(f"{base}/run/{mode}/checkpoint/state/0") if name.isdigit()]
+        assert len(partitions) == spark.sparkContext.defaultParallelism == 4
 
 
 def test_enrichment_resumes_after_a_restart(spark, small):

@@ -20,7 +20,7 @@ from marketmood.schemas import MESSAGE_SCHEMA
 from marketmood.sources.tables import stream_folder
 from marketmood.streaming import jobs
 from marketmood.streaming.lateness import late_rows_report
-from marketmood.streaming.logs import run_available
+from marketmood.streaming.logs import in_pieces, run_available
 
 
 def write_files(spark, frames, path, first=0):
@@ -75,6 +75,22 @@ def test_enrichment_resumes_after_a_restart(spark, small):
     same_rows(out, batch)
 
 
+def test_a_micro_batch_is_decoded_in_pieces_whatever_its_files(spark):
+    base, seen = tempfile.mkdtemp(prefix="pieces-"), []
+    noise = F.concat_ws("", *[F.sha2(F.concat_ws(":", "id", F.lit(i)), 512) for i in range(8)])
+    spark.range(80_000).select(noise.alias("value")).coalesce(1).write.parquet(f"{base}/src/one")  # made up, 80 MB
+
+    def process(batch, batch_id):
+        rows = in_pieces(batch).persist()
+        sizes = rows.groupBy(F.spark_partition_id()).agg(F.sum(F.length("value"))).collect()
+        seen.append(sorted(size for _, size in sizes))
+        rows.unpersist()
+
+    run_available([stream_folder(spark, f"{base}/src/*", "value string").writeStream.trigger(availableNow=True)
+                   .option("checkpointLocation", f"{base}/ck").foreachBatch(process).start()])
+    assert len(seen) == 1 and sum(seen[0]) == 80_000 * 8 * 128 and seen[0][-1] < sum(seen[0]) / 4
+
+
 def test_a_failing_query_stops_the_others(spark):
     base = tempfile.mkdtemp(prefix="failing-")
     rates = spark.readStream.format("rate").load()

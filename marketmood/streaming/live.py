@@ -14,6 +14,7 @@ from marketmood.functions.sentiment import add_sentiment_scores
 from marketmood.operators import charts, records
 from marketmood.schemas import POST_TOPIC
 from marketmood.streaming.jobs import SCORED_POST_SCHEMA
+from marketmood.streaming.logs import in_pieces
 from marketmood.streaming.tables import read_kept, table_keeper
 
 CHART_COLUMNS = ["window_start", "open", "high", "low", "close", "bars", "posts", "sentiment"]
@@ -71,7 +72,8 @@ def hourly_chart_stream(posts: DataFrame, bars: DataFrame, lexicon: DataFrame, b
     One query reads both topics, so the chart has one writer.  A batch revises the months that its
     records fall into, at most 43,200 minute bars each.
     """
-    keeper = table_keeper(posts.sparkSession, base, lambda batch: chart_rows(batch, lexicon), merge_chart_rows, hourly_chart)
+    keeper = table_keeper(posts.sparkSession, base, lambda batch: chart_rows(in_pieces(batch), lexicon), merge_chart_rows,
+                          hourly_chart)
     query = posts.unionByName(bars).writeStream.option("checkpointLocation", checkpoint)
     return query.trigger(**(trigger or {"processingTime": "10 seconds"})).foreachBatch(keeper).start()
 

@@ -91,6 +91,17 @@ def test_a_micro_batch_is_decoded_in_pieces_whatever_its_files(spark):
     assert len(seen) == 1 and sum(seen[0]) == 80_000 * 8 * 128 and seen[0][-1] < sum(seen[0]) / 4
 
 
+def test_posts_and_rejects_are_decoded_side_by_side(spark, small):
+    messages = inputs.post_messages(spark, small)
+    decoded = records.posts_and_rejects(messages)
+    assert not [kind for _, kind in decoded.dtypes if "variant" in kind or "map" in kind]  # parsed documents aren't kept
+    posts = records.parse_post_envelopes(messages).drop("created_at", "schema_version")
+    same_rows(decoded.where("reason is null").select(*posts.columns), posts)
+    rejects = records.reject_bad_messages(messages)
+    assert rejects.count()
+    same_rows(decoded.where("reason is not null").select(*rejects.columns), rejects)
+
+
 def test_a_failing_query_stops_the_others(spark):
     base = tempfile.mkdtemp(prefix="failing-")
     rates = spark.readStream.format("rate").load()
